@@ -103,7 +103,7 @@ def keyed_upsert(
     else:
         current = spark.createDataFrame([], schema)
     new_rows = updates.select(*columns)
-    kept = current.join(new_rows.select(*keys), on=keys, how="left_anti")
+    kept = _anti_join_null_safe(current, new_rows, keys)
     merged = kept.unionByName(new_rows)
     staged = f"{target.rstrip('/')}.staging-{uuid.uuid4().hex}"
     merged.write.mode("errorifexists").parquet(staged)
@@ -111,6 +111,16 @@ def keyed_upsert(
     return spark.read.schema(schema).parquet(target)
 
 
+def _anti_join_null_safe(current: DataFrame, new_rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``current`` whose key is not in ``new_rows``; a NULL key matches NULL."""
+    renamed = new_rows.select(*[F.col(k).alias(f"__new_{k}") for k in keys])
+    cond = None
+    for k in keys:
+        c = current[k].eqNullSafe(renamed[f"__new_{k}"])
+        cond = c if cond is None else (cond & c)
+    return current.join(renamed, cond, "left_anti")
+
+
 def upsert_day_partition(
     spark: SparkSession,
     updates: DataFrame,
