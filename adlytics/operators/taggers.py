@@ -19,7 +19,9 @@ from adlytics.functions.geohash import in_box, with_geohash
 from adlytics.functions.numbers import double_or_zero
 from adlytics.functions.text import not_blank, split_all, split_keep_inner, utf16_length
 
-EMPTY_TAGS = F.array().cast("array<string>")
+def empty_tags() -> Column:
+    """An empty ``array<string>`` (taggers return it instead of NULL)."""
+    return F.array().cast("array<string>")
 
 # Device codes: operating system by client number, network by type name,
 # carrier by name. Labels not listed fall back to the last code of each group.
@@ -37,7 +39,7 @@ KEYWORD_MIN_LEN, KEYWORD_MAX_LEN = 3, 8
 
 
 def _one(tag: Column) -> Column:
-    return F.when(tag.isNotNull(), F.array(tag)).otherwise(EMPTY_TAGS)
+    return F.when(tag.isNotNull(), F.array(tag)).otherwise(empty_tags())
 
 
 def adspace_type_tag() -> Column:
@@ -95,7 +97,7 @@ def carrier_tag() -> Column:
 
 def keyword_candidates() -> Column:
     """Keyword pieces of a length that can become tags, repeats kept."""
-    words = F.coalesce(split_all(F.col("keywords"), "|"), EMPTY_TAGS)
+    words = F.coalesce(split_all(F.col("keywords"), "|"), empty_tags())
     return F.filter(
         words,
         lambda w: utf16_length(w).between(KEYWORD_MIN_LEN, KEYWORD_MAX_LEN),
@@ -130,7 +132,7 @@ def with_located_cell(df: DataFrame, out: str = "geohash") -> DataFrame:
 
 def area_tags(areas: Column) -> Column:
     """One unprefixed tag per comma-separated area name; none when blank."""
-    return F.when(not_blank(areas), split_keep_inner(areas, ",")).otherwise(EMPTY_TAGS)
+    return F.when(not_blank(areas), split_keep_inner(areas, ",")).otherwise(empty_tags())
 
 
 # Lookup-free taggers, in the order their tags are emitted.
@@ -167,7 +169,7 @@ def tag_records(with_geo: bool, custom: Sequence[Column] = ()) -> Column:
     if with_geo:
         parts.append(F.array(rec(KIND_CELL, F.col("geohash"))))
     for c in custom:
-        parts.append(F.transform(F.coalesce(c, EMPTY_TAGS), lambda t: rec(KIND_TAG, t)))
+        parts.append(F.transform(F.coalesce(c, empty_tags()), lambda t: rec(KIND_TAG, t)))
     return F.filter(F.concat(*parts), lambda r: r["key"].isNotNull())
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
+from adlytics.plans import duckdb_parts
 from adlytics.session import run_folder
 from adlytics.sinks import keyed_upsert
 from adlytics.sources.app_dict import parse_app_dict
@@ -48,3 +49,24 @@ def stop_words_of(words: DataFrame) -> DataFrame:
 
 def stop_word_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return stop_words_of(read_table(spark, data_dir, "stopwords"))
+
+
+# --- Reference SQL (DuckDB) -------------------------------------------------
+
+APP_DICT_STRICT_SQL = f"SELECT appid, appname FROM {duckdb_parts.strict_dictionary_sql()}"
+
+APP_DICT_LENIENT_SQL = """
+SELECT f[5] AS appid, arg_max(f[2], line_no) AS appname
+FROM (SELECT line_no, string_split(value, chr(9)) AS f FROM appdict_lines)
+WHERE len(f) >= 5
+GROUP BY f[5]
+"""
+
+APP_DICT_PUBLISH_SQL = f"""
+SELECT appid, appname FROM {duckdb_parts.strict_dictionary_sql()}
+UNION ALL
+SELECT appid, appname FROM app_names
+WHERE appid NOT IN (SELECT appid FROM {duckdb_parts.strict_dictionary_sql()} WHERE appid IS NOT NULL)
+"""
+
+STOP_WORD_SET_SQL = "SELECT DISTINCT word FROM stopwords WHERE word IS NOT NULL"

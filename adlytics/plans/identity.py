@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from adlytics.operators.graph import connected_components
 from adlytics.operators.ids import has_any_id, has_usable_id, with_ids
+from adlytics.layout import DEVICE_ID_COLUMNS
+from adlytics.plans import duckdb_parts
 from adlytics.sources.tables import read_log
 
 LARGEST_COMPONENTS = 20
@@ -80,3 +82,60 @@ def largest_identity_components(spark: SparkSession, data_dir: str) -> DataFrame
     """The 20 largest components: placeholder ids that merge devices stand out."""
     sizes = identity_components(spark, data_dir).groupBy("component").agg(F.count(F.lit(1)).alias("member_count"))
     return sizes.orderBy(F.col("member_count").desc(), F.col("component").asc()).limit(LARGEST_COMPONENTS)
+
+
+# --- Reference SQL (DuckDB) -------------------------------------------------
+
+_ROW_IDS = f"(SELECT sessionid, {duckdb_parts.IDS_LIST_SQL} AS ids FROM adlog)"
+
+ROWS_WITH_DEVICE_ID_SQL = (
+    "SELECT CAST(sum(CASE WHEN "
+    + " OR ".join(f"coalesce({c}, '') <> ''" for c, _ in DEVICE_ID_COLUMNS)
+    + " THEN 1 ELSE 0 END) AS BIGINT) AS rows_with_id, CAST(sum(CASE WHEN "
+    + " OR ".join(duckdb_parts.not_blank_sql(c) for c, _ in DEVICE_ID_COLUMNS)
+    + " THEN 1 ELSE 0 END) AS BIGINT) AS rows_with_primary FROM adlog"
+)
+
+PRIMARY_ID_COUNTS_SQL = f"""
+SELECT user_id, CAST(count(*) AS BIGINT) AS rows
+FROM (SELECT {duckdb_parts.PRIMARY_ID_SQL} AS user_id FROM adlog)
+WHERE user_id IS NOT NULL GROUP BY user_id
+"""
+
+DEVICE_ID_ARRAYS_SQL = f"SELECT sessionid, ids FROM {_ROW_IDS} WHERE len(ids) > 0"
+
+IDENTITY_EDGES_SQL = f"""
+SELECT src, dst, CAST(count(*) AS BIGINT) AS edge_count
+FROM (SELECT ids[1] AS src, unnest(ids) AS dst FROM {_ROW_IDS} WHERE len(ids) > 0)
+GROUP BY src, dst
+"""
+
+IDENTITY_VERTICES_SQL = f"""
+SELECT id, CAST(count(*) AS BIGINT) AS records, CAST(sum(CASE WHEN pos = 1 THEN 1 ELSE 0 END) AS BIGINT) AS head_rows
+FROM (SELECT unnest(ids) AS id, unnest(range(1, len(ids) + 1)) AS pos FROM {_ROW_IDS} WHERE len(ids) > 0)
+GROUP BY id
+"""
+
+IDENTITY_COMPONENTS_SQL = f"""
+WITH RECURSIVE links AS (
+    SELECT DISTINCT ids[1] AS a, unnest(ids) AS b FROM {_ROW_IDS} WHERE len(ids) > 0
+), edges AS (
+    SELECT a, b FROM links UNION SELECT b, a FROM links
+), walk(id, reached) AS (
+    SELECT a, a FROM edges
+    UNION
+    SELECT w.id, e.b FROM walk w JOIN edges e ON w.reached = e.a
+)
+SELECT id, min(reached) AS component FROM walk GROUP BY id
+"""
+
+COMPONENT_MEMBERS_SQL = f"""
+SELECT component, CAST(count(*) AS BIGINT) AS member_count, list_sort(list(id)) AS members
+FROM ({IDENTITY_COMPONENTS_SQL}) GROUP BY component
+"""
+
+LARGEST_IDENTITY_COMPONENTS_SQL = f"""
+SELECT component, CAST(count(*) AS BIGINT) AS member_count
+FROM ({IDENTITY_COMPONENTS_SQL}) GROUP BY component
+ORDER BY member_count DESC, component ASC LIMIT 20
+"""

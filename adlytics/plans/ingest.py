@@ -49,3 +49,11 @@ def log_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per numeric column, kept non-empty fields that fail to parse and become 0."""
     return parse_failures(_lines(spark, data_dir))
+
+
+# Reference SQL (DuckDB): the lines ingest drops, with their field counts.
+LOG_LINE_REJECTS_SQL = """
+SELECT value, CAST(len(string_split(value, ',')) AS INTEGER) AS field_count
+FROM adlog_lines
+WHERE len(string_split(value, ',')) < 85 OR length(value) < 85
+"""

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from adlytics.operators import geo, taggers as tg
 from adlytics.operators.ids import with_ids
+from adlytics.plans import duckdb_parts, tags as tag_sql
 from adlytics.plans.identity import identity_components_of
 from adlytics.session import run_folder, workspace
 from adlytics.sinks import upsert_day_partition
@@ -167,7 +168,7 @@ def request_hour_tagger() -> Column:
     return F.when(
         F.coalesce(d.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"), F.lit(False)),
         F.array(F.concat(F.lit("H"), F.substring(d, 12, 2))),
-    ).otherwise(tg.EMPTY_TAGS)
+    ).otherwise(tg.empty_tags())
 
 
 def custom_tagger_profiles(
@@ -209,3 +210,38 @@ def unified_profile_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unified_profile_serialized(spark: SparkSession, data_dir: str) -> DataFrame:
     return serialize(unified_profiles(spark, data_dir), key="component")
+
+
+# --- Reference SQL (DuckDB) -------------------------------------------------
+
+_TAGGED_ROWS = f"""(
+    SELECT {duckdb_parts.PRIMARY_ID_SQL} AS user_id, a.*, n.appname AS dict_name
+    FROM adlog a LEFT JOIN app_names n ON a.appid = n.appid
+)"""
+
+
+def _user_tag_sql(expr: str) -> str:
+    return f"SELECT user_id, {expr} AS tag FROM {_TAGGED_ROWS} a WHERE user_id IS NOT NULL"
+
+
+# Profiles without area tags: every tagger's emissions per primary id, summed.
+USER_PROFILES_NOGEO_SQL = f"""
+SELECT user_id, tag, CAST(count(*) AS BIGINT) AS weight FROM (
+    {_user_tag_sql(tag_sql.ADSPACE_TYPE_TAG_SQL)}
+    UNION ALL {_user_tag_sql(tag_sql.ADSPACE_NAME_TAG_SQL)}
+    UNION ALL {_user_tag_sql(tag_sql.APP_TAG_SQL.replace('n.appname', 'a.dict_name'))}
+    UNION ALL {_user_tag_sql(tag_sql.CHANNEL_TAG_SQL)}
+    UNION ALL {_user_tag_sql(tag_sql.DEVICE_OS_TAG_SQL)}
+    UNION ALL {_user_tag_sql(tag_sql.NETWORK_TAG_SQL)}
+    UNION ALL {_user_tag_sql(tag_sql.CARRIER_TAG_SQL)}
+    UNION ALL
+    SELECT user_id, 'K' || word AS tag FROM (
+        SELECT user_id, unnest(string_split(keywords, '|')) AS word
+        FROM {_TAGGED_ROWS} WHERE user_id IS NOT NULL AND keywords IS NOT NULL
+    )
+    WHERE length(regexp_replace(word, '[\\x{{10000}}-\\x{{10FFFF}}]', '..', 'g')) BETWEEN 3 AND 8
+      AND word NOT IN (SELECT word FROM stopwords WHERE word IS NOT NULL)
+)
+WHERE tag IS NOT NULL
+GROUP BY user_id, tag
+"""

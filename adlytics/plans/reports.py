@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from adlytics.operators.metrics import METRIC_COLUMNS, METRIC_INPUTS, metrics_report
+from adlytics.plans import duckdb_parts
 from adlytics.session import run_folder
 from adlytics.sinks import append_jdbc, write_json
 from adlytics.sources.app_dict import parse_app_dict
@@ -37,7 +38,7 @@ def location_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Spark SQL form of the alternative location report: ad requests need
 # processnode >= 3 and money is divided by 1000.
-LOCATION_REPORT_SQL_TEXT = """
+ALT_LOCATION_REPORT_SPARK_SQL = """
 SELECT provincename, cityname,
        CAST(sum(IF(requestmode = 1 AND processnode >= 1, 1, 0)) AS BIGINT) AS raw_requests,
        CAST(sum(IF(requestmode = 1 AND processnode >= 2, 1, 0)) AS BIGINT) AS valid_requests,
@@ -57,7 +58,7 @@ def location_report_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alternative location report, written in Spark SQL over a temporary view."""
     view = "adlog_for_location_report_sql"
     read_log(spark, data_dir).createOrReplaceTempView(view)
-    return spark.sql(LOCATION_REPORT_SQL_TEXT.format(view=view))
+    return spark.sql(ALT_LOCATION_REPORT_SPARK_SQL.format(view=view))
 
 
 def carrier_report_of(log: DataFrame) -> DataFrame:
@@ -184,3 +185,47 @@ def sql_over_log_of(spark: SparkSession, log: DataFrame, sql: str, view: str = "
 
 def sql_over_log(spark: SparkSession, data_dir: str, sql: str = REGION_COUNTS_SQL_TEXT) -> DataFrame:
     return sql_over_log_of(spark, read_log(spark, data_dir), sql)
+
+
+# --- Reference SQL (DuckDB, over views named like the tables) ---------------
+
+_METRICS = duckdb_parts.metrics_sql()
+
+LOCATION_REPORT_SQL = f"SELECT provincename, cityname, {_METRICS} FROM adlog GROUP BY provincename, cityname"
+
+ALT_LOCATION_REPORT_SQL = (
+    f"SELECT provincename, cityname, {duckdb_parts.metrics_sql('processnode >= 3', '1000')} "
+    "FROM adlog GROUP BY provincename, cityname"
+)
+
+CARRIER_REPORT_SQL = f"SELECT ispname, {duckdb_parts.metrics_sql(money_divisor='1000')} FROM adlog GROUP BY ispname"
+
+FUNNEL_TOTALS_SQL = f"SELECT {_METRICS} FROM adlog"
+
+LOCATION_REPORT_PREVIEW_SQL = (
+    f"{LOCATION_REPORT_SQL} ORDER BY provincename NULLS FIRST, cityname NULLS FIRST LIMIT 20"
+)
+
+CARRIER_REPORT_PREVIEW_SQL = f"{CARRIER_REPORT_SQL} ORDER BY ispname NULLS FIRST LIMIT 20"
+
+REGION_COUNTS_SQL = (
+    "SELECT CAST(count(*) AS BIGINT) AS ct, provincename, cityname FROM adlog GROUP BY provincename, cityname"
+)
+
+_REPAIRED = """CASE WHEN p.appname = '其他' THEN coalesce(d.appname, '其它')
+                    ELSE coalesce(p.appname, '') END"""
+
+APP_NAME_REPAIR_SQL = f"""
+SELECT p.appid, p.appname, {_REPAIRED} AS repaired_name, p.rows
+FROM (SELECT appid, appname, CAST(count(*) AS BIGINT) AS rows FROM adlog GROUP BY appid, appname) p
+LEFT JOIN {duckdb_parts.strict_dictionary_sql()} d ON p.appid = d.appid
+"""
+
+APP_REPORT_SQL = f"""
+SELECT repaired AS appname, {duckdb_parts.metrics_sql(money_divisor='1000')}
+FROM (
+    SELECT p.*, {_REPAIRED} AS repaired
+    FROM adlog p LEFT JOIN {duckdb_parts.strict_dictionary_sql()} d ON p.appid = d.appid
+)
+GROUP BY repaired
+"""

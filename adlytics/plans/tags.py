@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from adlytics.operators import geo, taggers as tg
+from adlytics.plans import duckdb_parts
 from adlytics.session import run_folder
 from adlytics.sources.tables import read_log, read_table
 
@@ -92,3 +93,62 @@ def business_area_tags(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("tag")
         .agg(F.sum("rows").cast("long").alias("weight"))
     )
+
+
+# --- Reference SQL (DuckDB) -------------------------------------------------
+# Each expression gives a row's single tag (NULL for none); the queries count them.
+
+_NB = duckdb_parts.not_blank_sql
+
+ADSPACE_TYPE_TAG_SQL = (
+    "CASE WHEN adspacetype > 0 THEN 'LC' || CASE WHEN adspacetype < 10 THEN '0' ELSE '' END "
+    "|| CAST(adspacetype AS VARCHAR) END"
+)
+ADSPACE_NAME_TAG_SQL = f"CASE WHEN {_NB('adspacetypename')} THEN 'LN' || adspacetypename END"
+CHANNEL_TAG_SQL = "CASE WHEN adplatformproviderid <> 0 THEN 'CN' || CAST(adplatformproviderid AS VARCHAR) END"
+DEVICE_OS_TAG_SQL = (
+    "CASE client WHEN 1 THEN '1Android D00010001' WHEN 2 THEN '2IOS D00010002' "
+    "WHEN 3 THEN '3WinPhone D00010001' ELSE 'D00010001' END"
+)
+NETWORK_TAG_SQL = (
+    "CASE WHEN networkmannername = 'WIFI' THEN 'WIFID00020001' WHEN networkmannername = '4G' THEN '4GD00020002' "
+    "WHEN networkmannername = '3G' THEN '3GD00020003' WHEN networkmannername = '2G' THEN '2GD00020004' "
+    "ELSE 'D00020005' END"
+)
+CARRIER_TAG_SQL = (
+    "CASE WHEN ispname = '移动' THEN '移动D00030001' WHEN ispname = '联通' THEN '联通D00030002' "
+    "WHEN ispname = '电信' THEN '电信D00030003' ELSE 'D00030004' END"
+)
+APP_TAG_SQL = (
+    f"CASE WHEN {_NB('a.appname')} THEN 'APP' || a.appname "
+    f"WHEN {_NB('a.appid')} THEN 'APP' || CASE WHEN {_NB('n.appname')} THEN n.appname ELSE '其他' END END"
+)
+
+
+def _count_tag_sql(expr: str, source: str = "adlog") -> str:
+    return (
+        f"SELECT tag, CAST(count(*) AS BIGINT) AS weight FROM (SELECT {expr} AS tag FROM {source}) "
+        "WHERE tag IS NOT NULL GROUP BY tag"
+    )
+
+
+ADSPACE_TYPE_TAGS_SQL = _count_tag_sql(ADSPACE_TYPE_TAG_SQL)
+ADSPACE_NAME_TAGS_SQL = _count_tag_sql(ADSPACE_NAME_TAG_SQL)
+CHANNEL_TAGS_SQL = _count_tag_sql(CHANNEL_TAG_SQL)
+DEVICE_OS_TAGS_SQL = _count_tag_sql(DEVICE_OS_TAG_SQL)
+NETWORK_TAGS_SQL = _count_tag_sql(NETWORK_TAG_SQL)
+CARRIER_TAGS_SQL = _count_tag_sql(CARRIER_TAG_SQL)
+APP_TAGS_SQL = _count_tag_sql(APP_TAG_SQL, "adlog a LEFT JOIN app_names n ON a.appid = n.appid")
+
+# Keyword pieces with their UTF-16 length: characters above U+FFFF count twice.
+KEYWORD_PIECES_SQL = """
+SELECT word FROM (
+    SELECT unnest(string_split(keywords, '|')) AS word FROM adlog WHERE keywords IS NOT NULL
+)
+WHERE length(regexp_replace(word, '[\\x{10000}-\\x{10FFFF}]', '..', 'g')) BETWEEN 3 AND 8
+  AND word NOT IN (SELECT word FROM stopwords WHERE word IS NOT NULL)
+"""
+
+KEYWORD_TAGS_SQL = (
+    f"SELECT 'K' || word AS tag, CAST(count(*) AS BIGINT) AS weight FROM ({KEYWORD_PIECES_SQL}) GROUP BY word"
+)

@@ -50,7 +50,7 @@ def tag_lookup(app_names: DataFrame, stop_words: DataFrame, cell_areas: DataFram
             F.lit(tg.KIND_WORD).alias("kind"),
             F.col("word").alias("key"),
             F.lit(True).alias("hit"),
-            tg.EMPTY_TAGS.alias("tags"),
+            tg.empty_tags().alias("tags"),
         )
     )
     cells = cell_areas.select(
@@ -67,9 +67,9 @@ def _finished_tags() -> F.Column:
     return (
         F.when(kind == tg.KIND_TAG, F.array(key))
         .when(kind == tg.KIND_APP, F.when(hit, tags).otherwise(F.array(tg.app_tag_from_dictionary(F.lit(None)))))
-        .when(kind == tg.KIND_WORD, F.when(hit, tg.EMPTY_TAGS).otherwise(F.array(tg.keyword_tag(key))))
-        .when(kind == tg.KIND_CELL, F.coalesce(tags, tg.EMPTY_TAGS))
-        .otherwise(tg.EMPTY_TAGS)
+        .when(kind == tg.KIND_WORD, F.when(hit, tg.empty_tags()).otherwise(F.array(tg.keyword_tag(key))))
+        .when(kind == tg.KIND_CELL, F.coalesce(tags, tg.empty_tags()))
+        .otherwise(tg.empty_tags())
     )
 
 
