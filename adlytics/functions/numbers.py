@@ -42,16 +42,14 @@ def int_or_zero(c: Column) -> Column:
     return F.coalesce(_int_value(c), F.lit(0)).cast("int")
 
 
+# Characters Java's String.trim() removes: everything up to U+0020.
+_JAVA_TRIM_CHARS = "".join(chr(i) for i in range(0x21))
+
+
 def _double_value(c: Column) -> Column:
-    trimmed = F.regexp_replace(c, r"^[\x00-\x20]+|[\x00-\x20]+$", "")
-    body = F.regexp_replace(trimmed, r"[fFdD]$", "")
-    return (
-        F.when(~c.rlike(_DOUBLE_GRAMMAR), F.lit(None).cast("double"))
-        .when(trimmed.endswith("NaN"), F.lit(float("nan")))
-        .when(trimmed.startswith("-") & trimmed.endswith("Infinity"), F.lit(float("-inf")))
-        .when(trimmed.endswith("Infinity"), F.lit(float("inf")))
-        .otherwise(body.try_cast("double"))
-    )
+    # After the grammar guard, Spark's cast is Java's parser: it takes the
+    # f/d suffix, NaN and signed Infinity as they are.
+    return F.when(c.rlike(_DOUBLE_GRAMMAR), F.trim(c, F.lit(_JAVA_TRIM_CHARS)).try_cast("double"))
 
 
 def double_ok(c: Column) -> Column:

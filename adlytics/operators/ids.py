@@ -44,19 +44,30 @@ def primary_id() -> Column:
 
 
 def all_ids() -> Column:
-    """Every non-blank id of the row, prefixed, in priority order (maybe empty)."""
-    return F.array_compact(F.array(*[_prefixed(c, p) for c, p in DEVICE_ID_COLUMNS]))
+    """Every non-blank id of the row, prefixed, in priority order (maybe empty).
+
+    Built as a concatenation of zero- or one-element arrays rather than by
+    filtering NULLs with a lambda, so it stays inside whole-stage codegen.
+    """
+    empty = F.array().cast("array<string>")
+    return F.concat(
+        *[
+            F.when(not_blank(F.col(c)), F.array(F.concat(F.lit(p + ": "), F.col(c)))).otherwise(empty)
+            for c, p in DEVICE_ID_COLUMNS
+        ]
+    )
 
 
 def with_ids(log: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Rows that have a usable id, with ``user_id`` (primary) and ``ids``.
 
-    The cheap ``has_any_id`` test goes first so it can be pushed to the scan.
+    The cheap ``has_any_id`` test goes first so it can be pushed to the scan;
+    the id array is built only for rows that pass.
     """
     cols = list(extra or [])
     return (
         log.where(has_any_id())
+        .where(has_usable_id())
         .select(*cols, all_ids().alias("ids"))
-        .where(F.size("ids") > 0)
         .withColumn("user_id", F.col("ids")[0])
     )

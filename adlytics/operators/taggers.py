@@ -95,13 +95,14 @@ def carrier_tag() -> Column:
     return _code_table(F.col("ispname"), CARRIER_TAGS, CARRIER_DEFAULT)
 
 
-def keyword_candidates() -> Column:
-    """Keyword pieces of a length that can become tags, repeats kept."""
-    words = F.coalesce(split_all(F.col("keywords"), "|"), empty_tags())
-    return F.filter(
-        words,
-        lambda w: utf16_length(w).between(KEYWORD_MIN_LEN, KEYWORD_MAX_LEN),
-    )
+def keyword_pieces() -> Column:
+    """The keyword list split on every '|', repeats kept; NULL gives none."""
+    return F.coalesce(split_all(F.col("keywords"), "|"), empty_tags())
+
+
+def keyword_length_ok(word: Column) -> Column:
+    """A piece can become a tag when it is 3 to 8 UTF-16 units long."""
+    return utf16_length(word).between(KEYWORD_MIN_LEN, KEYWORD_MAX_LEN)
 
 
 def keyword_tag(word: Column) -> Column:
@@ -149,28 +150,41 @@ DIRECT_TAGGERS = {
 KIND_TAG, KIND_APP, KIND_CELL, KIND_WORD = "T", "A", "G", "W"
 
 
+RECORD_TYPE = "array<struct<kind:string,key:string>>"
+
+
+def _records(kind: str, keys: Column) -> Column:
+    """Pair every element of ``keys`` with ``kind``, without a lambda."""
+    return F.arrays_zip(F.array_repeat(F.lit(kind), F.size(keys)), keys).cast(RECORD_TYPE)
+
+
 def tag_records(with_geo: bool, custom: Sequence[Column] = ()) -> Column:
-    """All records a row emits, as ``array<struct<kind, key>>``.
+    """All records a row emits, as ``array<struct<kind, key>>``; keys may be NULL.
 
     ``T`` records are finished tags; ``A`` an app id to look up; ``W`` a keyword
-    to check against the stop list; ``G`` the row's geohash cell. ``custom``
-    columns are caller-supplied ``array<string>`` taggers added as finished tags.
-    With ``with_geo`` the rows must carry ``geohash`` (see ``with_located_cell``).
+    piece to check for length and against the stop list; ``G`` the row's
+    geohash cell. ``custom`` columns are caller-supplied ``array<string>``
+    taggers added as finished tags. With ``with_geo`` the rows must carry
+    ``geohash`` (see ``with_located_cell``). Records with a NULL key and keyword
+    pieces of the wrong length are dropped after exploding (``keep_record``),
+    which keeps the whole projection free of lambdas and inside codegen.
     """
 
     def rec(kind: str, key: Column) -> Column:
         return F.struct(F.lit(kind).alias("kind"), key.alias("key"))
 
-    direct = [F.array(rec(KIND_TAG, fn())) for fn in DIRECT_TAGGERS.values()]
-    parts = direct + [
-        F.array(rec(KIND_APP, app_lookup_key())),
-        F.transform(keyword_candidates(), lambda w: rec(KIND_WORD, w)),
-    ]
+    fixed = [rec(KIND_TAG, fn()) for fn in DIRECT_TAGGERS.values()] + [rec(KIND_APP, app_lookup_key())]
     if with_geo:
-        parts.append(F.array(rec(KIND_CELL, F.col("geohash"))))
+        fixed.append(rec(KIND_CELL, F.col("geohash")))
+    parts = [F.array(*fixed).cast(RECORD_TYPE), _records(KIND_WORD, keyword_pieces())]
     for c in custom:
-        parts.append(F.transform(F.coalesce(c, empty_tags()), lambda t: rec(KIND_TAG, t)))
-    return F.filter(F.concat(*parts), lambda r: r["key"].isNotNull())
+        parts.append(_records(KIND_TAG, F.coalesce(c, empty_tags())))
+    return F.concat(*parts)
+
+
+def keep_record(kind: Column, key: Column) -> Column:
+    """Records worth counting: a key is present, and keyword pieces have the right length."""
+    return key.isNotNull() & ((kind != F.lit(KIND_WORD)) | keyword_length_ok(key))
 
 
 def resolve_records(

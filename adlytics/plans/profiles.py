@@ -53,8 +53,9 @@ def counted_records(
     if with_geo:
         rows = tg.with_located_cell(tg.coordinates(rows))
     return (
-        rows.select("user_id", F.explode(tg.tag_records(with_geo, custom)).alias("r"))
-        .groupBy("user_id", F.col("r.kind").alias("kind"), F.col("r.key").alias("key"))
+        rows.select("user_id", F.inline(tg.tag_records(with_geo, custom)))
+        .where(tg.keep_record(F.col("kind"), F.col("key")))
+        .groupBy("user_id", "kind", "key")
         .agg(F.count(F.lit(1)).alias("weight"))
     )
 

@@ -68,7 +68,7 @@ def app_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_tags_of(log: DataFrame, stop_words: DataFrame) -> DataFrame:
     """``K`` + each keyword piece of length 3 to 8 that is not a stop word."""
-    pieces = log.select(F.explode(tg.keyword_candidates()).alias("word"))
+    pieces = log.select(F.explode(tg.keyword_pieces()).alias("word")).where(tg.keyword_length_ok(F.col("word")))
     counted = pieces.groupBy("word").agg(F.count(F.lit(1)).alias("weight"))
     stop = stop_words.select("word").where(F.col("word").isNotNull()).distinct()
     return counted.join(stop, "word", "left_anti").select(tg.keyword_tag(F.col("word")).alias("tag"), "weight")

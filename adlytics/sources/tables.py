@@ -11,11 +11,26 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the session has cores.
+
+    A large table arrives in many splits and is returned unchanged. A small
+    table stored as one unsplittable file would otherwise run all per-row
+    work (parsing, geohashing, tagging) in a single task; a round-robin
+    repartition to the default parallelism spreads it. Column pruning and
+    filters still reach the scan below the repartition.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table (``<data_dir>/<name>.parquet``)."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return spread_small_scan(spark.read.parquet(table_path(data_dir, name)))
 
 
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed bid log, with the fixed 85-column schema (no inference)."""
-    return spark.read.schema(log_schema()).parquet(table_path(data_dir, "adlog"))
+    return spread_small_scan(spark.read.schema(log_schema()).parquet(table_path(data_dir, "adlog")))

@@ -77,8 +77,8 @@ def profile_tag_stream(stream: DataFrame, lookup: DataFrame) -> DataFrame:
     """``(user_id, tag)`` for every tag emitted by the streamed rows."""
     rows = with_ids(stream, extra=TAG_INPUTS + ["long", "lat"])
     rows = tg.with_located_cell(tg.coordinates(rows))
-    records = rows.select("user_id", F.explode(tg.tag_records(with_geo=True)).alias("r")).select(
-        "user_id", F.col("r.kind").alias("kind"), F.col("r.key").alias("key")
+    records = rows.select("user_id", F.inline(tg.tag_records(with_geo=True))).where(
+        tg.keep_record(F.col("kind"), F.col("key"))
     )
     joined = records.join(lookup, ["kind", "key"], "left")
     return joined.select("user_id", F.explode(_finished_tags()).alias("tag"))
