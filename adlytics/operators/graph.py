@@ -58,9 +58,11 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _same_edges(x: DataFrame, y: DataFrame) -> bool:
-    if x.count() != y.count():
-        return False
-    return x.join(y, ["a", "b"], "left_anti").limit(1).count() == 0
+    """Whether two edge sets are equal, in one job: a full outer join finds any difference."""
+    left = x.select("a", "b", F.lit(True).alias("in_x"))
+    right = y.select("a", "b", F.lit(True).alias("in_y"))
+    differ = left.join(right, ["a", "b"], "full").where(F.col("in_x").isNull() | F.col("in_y").isNull())
+    return differ.limit(1).count() == 0
 
 
 def dense_ids(spark: SparkSession, ids: DataFrame, column: str = "id") -> DataFrame:

@@ -11,13 +11,13 @@ from adlytics.sources.tables import read_log, read_table
 
 def geo_box_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log rows inside the service box, with their parsed coordinates."""
-    located = geo.located_rows(read_log(spark, data_dir), keep=["sessionid"])
+    located = geo.located_rows(read_log(spark, data_dir, spread=True), keep=["sessionid"])
     return located.select("sessionid", "lon", F.col("lat_deg").alias("lat"))
 
 
 def geohash_cell_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """In-box rows per 8-character geohash cell."""
-    return geo.cell_counts(read_log(spark, data_dir)).select("geohash", "rows")
+    return geo.cell_counts(read_log(spark, data_dir, spread=True)).select("geohash", "rows")
 
 
 def _cache(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def _cache(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cell_area_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every touched cell with its cached areas; NULL marks a miss."""
-    cells = geo.cell_counts(read_log(spark, data_dir))
+    cells = geo.cell_counts(read_log(spark, data_dir, spread=True))
     return geo.cell_lookup(cells, _cache(spark, data_dir)).select("geohash", "rows", "cached_areas")
 
 
@@ -35,7 +35,7 @@ def geo_cache_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     cache_path = f"{run_folder(spark, 'geo_cache')}/geohash_areas"
     filled, _ = geo.fill_cache(
         spark,
-        read_log(spark, data_dir),
+        read_log(spark, data_dir, spread=True),
         _cache(spark, data_dir),
         read_table(spark, data_dir, "geocode_replies"),
         cache_path,

@@ -13,7 +13,7 @@ from adlytics.sources.tables import read_table
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "adlog_lines").select("value")
+    return read_table(spark, data_dir, "adlog_lines", spread=True).select("value")
 
 
 def ingest_log_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from adlytics.sources.tables import read_table
 
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    replies = read_table(spark, data_dir, "geocode_replies")
+    replies = read_table(spark, data_dir, "geocode_replies", spread=True)
     return replies.select("reply_id", "req_long", "req_lat", "body", G.parse_body(F.col("body")).alias("v"))
 
 

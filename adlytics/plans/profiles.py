@@ -87,7 +87,7 @@ def serialize(profile: DataFrame, key: str = "user_id") -> DataFrame:
 
 def _inputs(spark: SparkSession, data_dir: str):
     return (
-        read_log(spark, data_dir),
+        read_log(spark, data_dir, spread=True),
         read_table(spark, data_dir, "app_names").select("appid", "appname"),
         read_table(spark, data_dir, "stopwords").select("word"),
     )

@@ -75,7 +75,7 @@ def keyword_tags_of(log: DataFrame, stop_words: DataFrame) -> DataFrame:
 
 
 def keyword_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return keyword_tags_of(read_log(spark, data_dir), read_table(spark, data_dir, "stopwords"))
+    return keyword_tags_of(read_log(spark, data_dir, spread=True), read_table(spark, data_dir, "stopwords"))
 
 
 def business_area_tags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +84,7 @@ def business_area_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     Missed cells are resolved from the geocoding replies (and upserted into a
     cache copy) before tagging.
     """
-    log = read_log(spark, data_dir)
+    log = read_log(spark, data_dir, spread=True)
     cache = read_table(spark, data_dir, "geohash_areas").select("geohash", "areas")
     replies = read_table(spark, data_dir, "geocode_replies")
     _, areas = geo.fill_cache(spark, log, cache, replies, f"{run_folder(spark, 'geo_cache')}/geohash_areas")

@@ -26,11 +26,16 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table (``<data_dir>/<name>.parquet``)."""
-    return spread_small_scan(spark.read.parquet(table_path(data_dir, name)))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read one table (``<data_dir>/<name>.parquet``).
+
+    ``spread`` is for jobs with heavy per-row work; see ``spread_small_scan``.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    return spread_small_scan(df) if spread else df
 
 
-def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_log(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     """The typed bid log, with the fixed 85-column schema (no inference)."""
-    return spread_small_scan(spark.read.schema(log_schema()).parquet(table_path(data_dir, "adlog")))
+    df = spark.read.schema(log_schema()).parquet(table_path(data_dir, "adlog"))
+    return spread_small_scan(df) if spread else df

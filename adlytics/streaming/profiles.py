@@ -121,7 +121,7 @@ def stream_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_folder(spark, "stream_user_profiles")
     cache = read_table(spark, data_dir, "geohash_areas").select("geohash", "areas")
     replies = read_table(spark, data_dir, "geocode_replies")
-    _, areas = geo.fill_cache(spark, read_log(spark, data_dir), cache, replies, f"{base}/geohash_areas")
+    _, areas = geo.fill_cache(spark, read_log(spark, data_dir, spread=True), cache, replies, f"{base}/geohash_areas")
     lookup = tag_lookup(
         read_table(spark, data_dir, "app_names").select("appid", "appname"),
         read_table(spark, data_dir, "stopwords").select("word"),
