@@ -14,8 +14,9 @@ String ids are first mapped to dense longs that preserve code-point order
 shuffles 16-byte edges and the smallest long of a component is also its
 smallest string. Every round is checkpointed to the shared checkpoint folder,
 which cuts the lineage and lets a lost executor be recovered from the last
-round. The loop stops only when a round leaves the edge set unchanged, and
-raises instead of returning partial labels when it reaches ``max_rounds``.
+round. The loop stops only when the edges form a star forest, the fixed point
+at which no further round can change a label, and raises instead of returning
+partial labels when it reaches ``max_rounds``.
 """
 
 from __future__ import annotations
@@ -57,12 +58,20 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return to_min.unionByName(self_to_min).distinct()
 
 
-def _same_edges(x: DataFrame, y: DataFrame) -> bool:
-    """Whether two edge sets are equal, in one job: a full outer join finds any difference."""
-    left = x.select("a", "b", F.lit(True).alias("in_x"))
-    right = y.select("a", "b", F.lit(True).alias("in_y"))
-    differ = left.join(right, ["a", "b"], "full").where(F.col("in_x").isNull() | F.col("in_y").isNull())
-    return differ.limit(1).count() == 0
+def _is_star_forest(edges: DataFrame) -> bool:
+    """Whether every vertex with an edge points, once, at a vertex that points nowhere.
+
+    Edges are oriented ``a > b``. A star forest is exactly the fixed point of
+    large-star followed by small-star, and its centres are the smallest
+    vertices of their components; so once it holds, the labels can no longer
+    change. Checked in one job, with no comparison to the previous round.
+    """
+    degree = edges.groupBy("a").agg(F.count(F.lit(1)).alias("out_edges"))
+    centres = edges.select(F.col("b").alias("a")).distinct().withColumn("is_centre", F.lit(True))
+    bad = degree.join(centres, "a", "full").where(
+        (F.col("out_edges") > 1) | (F.col("out_edges").isNotNull() & F.col("is_centre").isNotNull())
+    )
+    return bad.limit(1).count() == 0
 
 
 def dense_ids(spark: SparkSession, ids: DataFrame, column: str = "id") -> DataFrame:
@@ -94,12 +103,11 @@ def connected_components_long(
         .checkpoint(eager=True)
     )
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint(eager=True)
-        if _same_edges(nxt, current):
-            return nxt.select(F.col("a").alias("vid"), F.col("b").alias("root")).unionByName(
-                nxt.select(F.col("b").alias("vid"), F.col("b").alias("root"))
+        if _is_star_forest(current):
+            return current.select(F.col("a").alias("vid"), F.col("b").alias("root")).unionByName(
+                current.select(F.col("b").alias("vid"), F.col("b").alias("root"))
             ).distinct()
-        current = nxt
+        current = _small_star(_large_star(current)).checkpoint(eager=True)
     raise ComponentsDidNotConverge(f"connected components did not converge in {max_rounds} rounds")
 
 
@@ -116,16 +124,16 @@ def connected_components(
     ``edges`` holds string ids in ``src`` and ``dst``; ``vertices`` (column
     ``id``) may add isolated vertices, which label themselves.
     """
-    ends = edges.select(F.col(src).alias("id")).unionByName(edges.select(F.col(dst).alias("id")))
+    workspace(spark)
+    pairs = edges.select(src, dst).distinct().checkpoint(eager=True)
+    ends = pairs.select(F.col(src).alias("id")).unionByName(pairs.select(F.col(dst).alias("id")))
     if vertices is not None:
         ends = ends.unionByName(vertices.select("id"))
     numbering = dense_ids(spark, ends)
     to_vid_a = numbering.select(F.col("id").alias(src), F.col("vid").alias("a"))
     to_vid_b = numbering.select(F.col("id").alias(dst), F.col("vid").alias("b"))
     long_edges = (
-        edges.select(src, dst)
-        .where(F.col(src) != F.col(dst))
-        .distinct()
+        pairs.where(F.col(src) != F.col(dst))
         .join(to_vid_a, src)
         .join(to_vid_b, dst)
         .select("a", "b")

@@ -58,8 +58,7 @@ def identity_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def identity_components_of(spark: SparkSession, log: DataFrame) -> DataFrame:
     """``(id, component)``: every id labelled with the smallest id of its connected set."""
-    links = id_links(log).distinct()
-    return connected_components(spark, links, src="src", dst="dst")
+    return connected_components(spark, id_links(log), src="src", dst="dst")
 
 
 def identity_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -135,3 +135,44 @@ def test_parse_audit_and_typed_rows(spark, data_root, folder):
             if t == "int":
                 got_sums[name] += r[name]
     assert got_sums == sums
+
+
+def _primary(row):
+    from adlytics.layout import DEVICE_ID_COLUMNS
+
+    for c, p in DEVICE_ID_COLUMNS:
+        v = row[c]
+        if not blank(v):
+            return f"{p}: {v}"
+    return None
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_user_profiles_with_area_tags(spark, data_root, folder):
+    from adlytics.plans import profiles
+    from conftest import duck
+
+    d = data_dir(data_root, folder)
+    cells, cache = _cells(d), _cache(d)
+    filled = _filled(d, cells, cache)
+    want = collections.Counter()
+    for user, tag, weight in duck(d).execute(profiles.USER_PROFILES_NOGEO_SQL).fetchall():
+        want[(user, tag)] += weight
+    log = _pq(d, "adlog")
+    for row in log.to_dict("records"):
+        user = _primary(row)
+        if user is None:
+            continue
+        lon, lat = java_double(row["long"]) or 0.0, java_double(row["lat"]) or 0.0
+        if lon != lon or lat != lat or not in_box(lon, lat):
+            continue
+        g = geohash(lat, lon)
+        areas = cache.get(g)
+        if blank(areas):
+            areas = filled.get(g)
+        if areas is None or blank(areas):
+            continue
+        for piece in java_split(areas, ","):
+            want[(user, piece)] += 1
+    got = {(r.user_id, r.tag): r.weight for r in profiles.user_profiles(spark, d).collect()}
+    assert got == dict(want)
