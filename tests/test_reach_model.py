@@ -10,7 +10,7 @@ from conftest import data_dir
 
 
 def test_reach_error_bound(spark, data_root):
-    for folder in ("sf0.01", "odd"):
+    for folder in ("sf0.01", "sf0.1", "odd"):
         log = read_log(spark, data_dir(data_root, folder))
         for keys in (["appid"], ["provincename", "cityname"]):
             est = reach.reach_of(log, keys)

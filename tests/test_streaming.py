@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from adlytics.operators.metrics import metrics_report
 from adlytics.plans import reports
 from adlytics.sources.tables import read_log
 from adlytics.streaming import log_stream
@@ -27,11 +28,9 @@ def test_restart_neither_loses_nor_double_counts(spark, data_root, tmp_path):
     assert_same_rows(final.collect(), reports.location_report_of(full).collect())
 
 
-def test_hourly_funnel_counts_late_rows(spark, data_root, tmp_path):
+def test_hourly_funnel_counts_late_rows(spark, data_root):
     d = data_dir(data_root, "odd")
     got = sreports.stream_hourly_funnel(spark, d)
-    full = read_log(spark, d).select(sreports.request_hour().alias("hour"), "*")
-    want = full.groupBy("hour").agg(F.count(F.lit(1)).alias("n"))
-    raw = got.select("hour", "raw_requests").collect()
-    assert {r.hour for r in raw} == {r.hour for r in want.collect()}
-    assert got.count() == want.count()
+    full = read_log(spark, d).withColumn("hour", sreports.request_hour())
+    want = metrics_report(full, ["hour"])
+    assert_same_rows(got.collect(), want.collect())
