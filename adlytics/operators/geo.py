@@ -9,6 +9,9 @@ shared by millions of events is one record in every join.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
@@ -70,11 +73,7 @@ def resolve_missed(lookup: DataFrame, replies: DataFrame) -> DataFrame:
     the same coordinates the latest ``fetched_at`` wins, then the largest
     ``reply_id``. Only the chosen reply's body is parsed.
     """
-    missed = lookup.where(F.col("cached_areas").isNull()).select(
-        "geohash",
-        F.col("request.long").alias("req_long"),
-        F.col("request.lat").alias("req_lat"),
-    )
+    missed = missed_requests(lookup)
     matched = replies.select("reply_id", "req_long", "req_lat", "fetched_at", "body").join(
         missed, ["req_long", "req_lat"], "inner"
     )
@@ -90,6 +89,33 @@ def resolve_missed(lookup: DataFrame, replies: DataFrame) -> DataFrame:
     )
 
 
+def missed_requests(lookup: DataFrame) -> DataFrame:
+    """``(geohash, req_long, req_lat)``: one request per missed cell."""
+    return lookup.where(F.col("cached_areas").isNull()).select(
+        "geohash",
+        F.col("request.long").alias("req_long"),
+        F.col("request.lat").alias("req_lat"),
+    )
+
+
+def resolve_missed_with(lookup: DataFrame, resolver: Callable[[pd.DataFrame], pd.DataFrame]) -> DataFrame:
+    """``(geohash, areas)`` for missed cells, from a caller-supplied resolver.
+
+    ``resolver`` receives pandas batches of ``(geohash, req_long, req_lat)``
+    (one row per missed cell, never per log row) and returns ``(geohash,
+    areas)``; it may call an external service, reusing one connection per
+    batch. Empty results are dropped, so those cells are retried next run.
+    """
+
+    def batches(it: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in it:
+            out = resolver(pdf[["geohash", "req_long", "req_lat"]])
+            yield out[["geohash", "areas"]]
+
+    resolved = missed_requests(lookup).mapInPandas(batches, "geohash string, areas string")
+    return resolved.where(F.col("areas").isNotNull() & (F.col("areas") != F.lit("")))
+
+
 def cell_areas(lookup: DataFrame, filled: DataFrame) -> DataFrame:
     """``(geohash, rows, areas)``: the cached value when not blank, else the filled one."""
     return (
@@ -110,11 +136,15 @@ def fill_cache(
     spark: SparkSession,
     log: DataFrame,
     cache: DataFrame,
-    replies: DataFrame,
+    replies: DataFrame | None,
     cache_path: str | None = None,
+    resolver: Callable[[pd.DataFrame], pd.DataFrame] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Resolve the cells the cache misses and upsert them into ``cache_path``.
 
+    Misses are resolved from the ``replies`` table, or by ``resolver`` when
+    one is given (see ``resolve_missed_with``).
+
     Returns ``(filled, areas)``: the newly resolved cells, and the areas of
     every touched cell for tagging. ``filled`` is materialized (written to the
     cache, or checkpointed) before anything tags with it, so a retried task
@@ -122,7 +152,10 @@ def fill_cache(
     """
     workspace(spark)
     lookup = cell_lookup(cell_counts(log), cache).checkpoint(eager=True)
-    filled = resolve_missed(lookup, replies).checkpoint(eager=True)
+    if resolver is not None:
+        filled = resolve_missed_with(lookup, resolver).checkpoint(eager=True)
+    else:
+        filled = resolve_missed(lookup, replies).checkpoint(eager=True)
     if cache_path is not None:
         keyed_upsert(spark, filled, cache_path, ["geohash"], CACHE_SCHEMA, seed=cache)
     return filled, cell_areas(lookup, filled)

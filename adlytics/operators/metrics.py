@@ -45,21 +45,16 @@ def _at_least(col: str, value: int) -> Column:
     return F.coalesce(F.col(col) >= F.lit(value), F.lit(False))
 
 
-def _count_if(cond: Column) -> Column:
-    return F.sum(F.when(cond, F.lit(1)).otherwise(F.lit(0))).cast("long")
+def row_metrics(ad_request_min_node: int | None = None) -> list[Column]:
+    """The nine per-row contributions as named columns: seven 0/1 flags and two amounts."""
+    return [e.alias(n) for e, n in zip(_row_metric_exprs(ad_request_min_node), METRIC_COLUMNS)]
 
 
-def _sum_if(cond: Column, value: str) -> Column:
-    v = F.coalesce(F.col(value).cast("double"), F.lit(0.0))
-    return F.coalesce(F.sum(F.when(cond, v).otherwise(F.lit(0.0))), F.lit(0.0))
-
-
-def metric_aggregates(ad_request_min_node: int | None = None, money_divisor: float = 1.0) -> list[Column]:
-    """Aggregate expressions for the nine metrics, in output order.
+def _row_metric_exprs(ad_request_min_node: int | None = None) -> list[Column]:
+    """The nine per-row contributions, in output order: seven 0/1 flags and two amounts.
 
     ``ad_request_min_node``: ``None`` counts ad requests with ``processnode = 3``;
-    a number counts those with ``processnode >=`` it. ``money_divisor`` scales
-    spend and cost after summing.
+    a number counts those with ``processnode >=`` it.
     """
     request = _is("requestmode", 1)
     billable = _is("iseffective", 1) & _is("isbilling", 1)
@@ -68,24 +63,43 @@ def metric_aggregates(ad_request_min_node: int | None = None, money_divisor: flo
         ad_node = _is("processnode", 3)
     else:
         ad_node = _at_least("processnode", ad_request_min_node)
-    spend = _sum_if(won, "winprice")
-    cost = _sum_if(won, "adpayment")
-    if money_divisor != 1.0:
-        spend = spend / F.lit(float(money_divisor))
-        cost = cost / F.lit(float(money_divisor))
+
+    def flag(cond: Column) -> Column:
+        return F.when(cond, F.lit(1)).otherwise(F.lit(0))
+
+    def amount(cond: Column, value: str) -> Column:
+        return F.when(cond, F.coalesce(F.col(value).cast("double"), F.lit(0.0))).otherwise(F.lit(0.0))
+
     return [
-        _count_if(request & _at_least("processnode", 1)).alias("raw_requests"),
-        _count_if(request & _at_least("processnode", 2)).alias("valid_requests"),
-        _count_if(request & ad_node).alias("ad_requests"),
-        _count_if(_is("requestmode", 2) & _is("iseffective", 1)).alias("impressions"),
-        _count_if(_is("requestmode", 3) & _is("iseffective", 1)).alias("clicks"),
-        _count_if(billable & _is("isbid", 1)).alias("bids"),
-        _count_if(won & F.coalesce(F.col("adorderid") != F.lit(0), F.lit(False))).alias("wins"),
-        spend.alias("ad_spend"),
-        cost.alias("ad_cost"),
+        flag(request & _at_least("processnode", 1)),
+        flag(request & _at_least("processnode", 2)),
+        flag(request & ad_node),
+        flag(_is("requestmode", 2) & _is("iseffective", 1)),
+        flag(_is("requestmode", 3) & _is("iseffective", 1)),
+        flag(billable & _is("isbid", 1)),
+        flag(won & F.coalesce(F.col("adorderid") != F.lit(0), F.lit(False))),
+        amount(won, "winprice"),
+        amount(won, "adpayment"),
     ]
 
 
+def metric_aggregates(ad_request_min_node: int | None = None, money_divisor: float = 1.0) -> list[Column]:
+    """Aggregate expressions for the nine metrics: sums of ``row_metrics``.
+
+    ``money_divisor`` scales spend and cost after summing.
+    """
+    out = []
+    for expr, name in zip(_row_metric_exprs(ad_request_min_node), METRIC_COLUMNS):
+        if name in ("ad_spend", "ad_cost"):
+            total = F.coalesce(F.sum(expr), F.lit(0.0))
+            if money_divisor != 1.0:
+                total = total / F.lit(float(money_divisor))
+            out.append(total.alias(name))
+        else:
+            out.append(F.sum(expr).cast("long").alias(name))
+    return out
+
+
 def metrics_report(
     log: DataFrame,
     keys: list[str | Column],

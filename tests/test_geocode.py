@@ -62,3 +62,31 @@ def test_cache_fill_resolves_each_cell_once(spark, tmp_path):
     filled2, areas2 = geo.fill_cache(spark, log, warm, replies, None)
     assert filled2.count() == 0
     assert {tuple(r) for r in areas2.collect()} == {("wx4ew8q6", 2, "North")}
+
+
+def test_cache_fill_with_a_resolver(spark, tmp_path):
+    log = make_log(spark, [{"long": "116.310003", "lat": "39.991957"}, {"long": "116.310003", "lat": "39.991957"},
+                           {"long": "121.4", "lat": "31.2"}])
+    cache = spark.createDataFrame([], "geohash string, areas string")
+    seen = []
+
+    def resolver(pdf):
+        seen.append(len(pdf))
+        pdf = pdf.copy()
+        pdf["areas"] = ["North" if lo.startswith("116") else "" for lo in pdf["req_long"]]
+        return pdf
+
+    filled, areas = geo.fill_cache(spark, log, cache, None, str(tmp_path / "cache"), resolver=resolver)
+    assert [tuple(r) for r in filled.collect()] == [("wx4ew8q6", "North")]
+    assert {r.geohash: r.rows for r in areas.collect()} == {"wx4ew8q6": 2}
+
+
+def test_jsonl_reader_keeps_bad_lines(spark, tmp_path):
+    from adlytics.sources.geocode import read_geocode_jsonl
+
+    path = tmp_path / "replies.jsonl"
+    path.write_text("\n".join(DOCS) + "\n", encoding="utf-8")
+    df = read_geocode_jsonl(spark, str(path))
+    rows = df.select("reply_id", G.parse_body(F.col("body")).isNull().alias("bad")).collect()
+    assert len(rows) == len(DOCS) and len({r.reply_id for r in rows}) == len(DOCS)
+    assert sum(r.bad for r in rows) == 1

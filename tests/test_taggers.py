@@ -99,3 +99,12 @@ def test_custom_tagger_joins_profile(spark):
     prof = profiles.profiles_of(log, names, stop, None, custom=[profiles.request_hour_tagger()],
                                 custom_inputs=["requestdate"])
     assert {r.tag for r in prof.collect()} >= {"H07", "D00010001"}
+
+
+def test_row_metric_flags(spark):
+    from adlytics.operators.metrics import row_metrics
+
+    log = make_log(spark, [{"requestmode": 1, "processnode": 3, "iseffective": 1, "isbilling": 1, "iswin": 1,
+                            "adorderid": 5, "winprice": 2.0, "adpayment": 3.0, "isbid": 2}])
+    r = log.select(*row_metrics()).first()
+    assert tuple(r) == (1, 1, 1, 0, 0, 0, 1, 2.0, 3.0)
