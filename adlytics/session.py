@@ -16,11 +16,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution (partition coalescing and
-# skew splitting for hot keys), UTC session time, no web UI.
+# skew splitting for hot keys), streaming state in RocksDB (off the JVM heap,
+# so per-(device, tag) state can outgrow executor memory), UTC session time,
+# no web UI.
 DEFAULT_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
