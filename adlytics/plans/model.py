@@ -50,7 +50,7 @@ def labelled_impressions(log: DataFrame) -> DataFrame:
     )
 
 
-def click_pipeline(reg_param: float = 0.01, max_iter: int = 50) -> Pipeline:
+def click_pipeline(reg_param: float = 0.01, max_iter: int = 30) -> Pipeline:
     hasher = FeatureHasher(
         inputCols=FEATURE_COLUMNS,
         outputCol="features",
@@ -61,7 +61,7 @@ def click_pipeline(reg_param: float = 0.01, max_iter: int = 50) -> Pipeline:
     return Pipeline(stages=[hasher, lr])
 
 
-def fit_click_model(impressions: DataFrame, reg_param: float = 0.01, max_iter: int = 50) -> PipelineModel:
+def fit_click_model(impressions: DataFrame, reg_param: float = 0.01, max_iter: int = 30) -> PipelineModel:
     return click_pipeline(reg_param, max_iter).fit(impressions)
 
 

@@ -146,11 +146,16 @@ def upsert_day_partition(
         + [T.StructField(day_column, T.StringType())]
     )
     columns = [key, *value_columns, day_column]
+    new_rows = updates.select(key, *value_columns).withColumn(day_column, F.lit(day))
     if not path_exists(spark, store):
+        # A new store is written once: the seed's other days, its rows for
+        # this day that are not replaced, and the new rows.
         initial = seed.select(*columns) if seed is not None else spark.createDataFrame([], schema)
-        write_partitioned(initial, store, [day_column])
+        other_days = initial.where(F.col(day_column).isNull() | (F.col(day_column) != F.lit(day)))
+        kept = initial.where(F.col(day_column) == F.lit(day)).join(new_rows.select(key), on=key, how="left_anti")
+        write_partitioned(other_days.unionByName(kept).unionByName(new_rows), store, [day_column])
+        return spark.read.schema(schema).parquet(store).select(key, day_column, *value_columns)
     stored = spark.read.schema(schema).parquet(store)
-    new_rows = updates.select(key, *value_columns).withColumn(day_column, F.lit(day))
     old_day = stored.where(F.col(day_column) == F.lit(day))
     kept = old_day.join(new_rows.select(key), on=key, how="left_anti")
     merged = kept.unionByName(new_rows)
