@@ -56,16 +56,6 @@ def cell_lookup(cells: DataFrame, cache: DataFrame) -> DataFrame:
     ).drop("cached")
 
 
-def reply_areas(replies: DataFrame) -> DataFrame:
-    """``(reply_id, req_long, req_lat, fetched_at, areas)`` for replies with valid JSON."""
-    v = G.parse_body(F.col("body"))
-    return (
-        replies.select("reply_id", "req_long", "req_lat", "fetched_at", v.alias("v"))
-        .where(F.col("v").isNotNull())
-        .select("reply_id", "req_long", "req_lat", "fetched_at", G.business_areas(F.col("v")).alias("areas"))
-    )
-
-
 def resolve_missed(lookup: DataFrame, replies: DataFrame) -> DataFrame:
     """``(geohash, areas)`` for missed cells whose latest reply names some area.
 

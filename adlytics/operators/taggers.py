@@ -38,10 +38,6 @@ APP_OTHER = "其他"
 KEYWORD_MIN_LEN, KEYWORD_MAX_LEN = 3, 8
 
 
-def _one(tag: Column) -> Column:
-    return F.when(tag.isNotNull(), F.array(tag)).otherwise(empty_tags())
-
-
 def adspace_type_tag() -> Column:
     """``LC`` + ad-space type, zero-padded to two digits; nothing for t <= 0."""
     t = F.col("adspacetype")

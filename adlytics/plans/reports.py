@@ -112,9 +112,9 @@ def region_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     The JDBC target comes from the session settings ``adlytics.jdbc.url`` and
     ``adlytics.jdbc.table``; without them only the JSON copy is written.
     """
-    out = run_folder(spark, "region_counts")
-    write_json(region_counts_of(read_log(spark, data_dir)), f"{out}/json")
-    published = spark.read.schema("ct bigint, provincename string, cityname string").json(f"{out}/json")
+    out = f"{run_folder(spark, 'region_counts')}/json"
+    write_json(region_counts_of(read_log(spark, data_dir)), out)
+    published = spark.read.schema("ct bigint, provincename string, cityname string").json(out)
     url = spark.conf.get("adlytics.jdbc.url", None)
     if url:
         append_jdbc(published, url, spark.conf.get("adlytics.jdbc.table", "region_counts"))
