@@ -36,3 +36,15 @@ def test_bad_numbers_become_zero_and_are_audited(spark):
     assert len(audit) == 37
     assert audit["advertisersid"] == 1 and audit["adorderid"] == 0 and audit["adcreativeid"] == 0
     assert audit["adprice"] == 1 and audit["adppprice"] == 0 and audit["winprice"] == 1
+
+
+def test_end_to_end_report_equals_report_over_ingested_rows(spark, data_root):
+    from adlytics.plans import ingest
+    from adlytics.plans.reports import location_report_of
+    from conftest import assert_same_rows, data_dir
+
+    for folder in ("odd", "sf0.01"):
+        d = data_dir(data_root, folder)
+        got = ingest.raw_to_location_report(spark, d).collect()
+        want = location_report_of(ingest.ingest_log_text(spark, d)).collect()
+        assert_same_rows(got, want)
