@@ -176,3 +176,55 @@ def test_user_profiles_with_area_tags(spark, data_root, folder):
             want[(user, piece)] += 1
     got = {(r.user_id, r.tag): r.weight for r in profiles.user_profiles(spark, d).collect()}
     assert got == dict(want)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_geo_box_rows(spark, data_root, folder):
+    d = data_dir(data_root, folder)
+    log = _pq(d, "adlog")
+    want = []
+    for sid, long_, lat_ in zip(log["sessionid"], log["long"], log["lat"]):
+        lon, lat = java_double(long_) or 0.0, java_double(lat_) or 0.0
+        if lon == lon and lat == lat and in_box(lon, lat):
+            want.append((sid, lon, lat))
+    got = [tuple(r) for r in geo.geo_box_rows(spark, d).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_unified_profiles_against_union_find(spark, data_root, folder):
+    from adlytics.layout import DEVICE_ID_COLUMNS
+    from adlytics.plans import profiles
+
+    d = data_dir(data_root, folder)
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for row in _pq(d, "adlog").to_dict("records"):
+        ids = [f"{p}: {row[c]}" for c, p in DEVICE_ID_COLUMNS if not blank(row[c])]
+        for i in ids:
+            a, b = find(ids[0]), find(i)
+            if a != b:
+                lo, hi = (a, b) if a.encode() < b.encode() else (b, a)
+                parent[hi] = lo
+    label = {v: find(v) for v in list(parent)}
+    want = collections.Counter()
+    for v, comp in label.items():
+        want[(comp, v)] += 0
+    for r in profiles.build_profiles(spark, d).collect():
+        want[(label[r.user_id], r.tag)] += r.weight
+    got = {(r.component, r.tag): r.weight for r in profiles.unified_profiles(spark, d).collect()}
+    assert got == dict(want)
+    serialized = {r.component: r.tags for r in profiles.unified_profile_serialized(spark, d).collect()}
+    by_comp = collections.defaultdict(list)
+    for (comp, tag), w in want.items():
+        by_comp[comp].append((tag, w))
+    assert serialized == {
+        c: ",".join(f"{t},{w}" for t, w in sorted(p, key=lambda x: x[0].encode())) for c, p in by_comp.items()
+    }
