@@ -68,8 +68,14 @@ def profiles_of(
     custom: Sequence[Column] = (),
     custom_inputs: Sequence[str] = (),
 ) -> DataFrame:
-    """``(user_id, tag, weight)`` from all taggers (area tags when ``cell_areas`` is given)."""
-    counted = counted_records(log, cell_areas is not None, custom, custom_inputs)
+    """``(user_id, tag, weight)`` from all taggers (area tags when ``cell_areas`` is given).
+
+    The counted records feed four lookup branches. They are checkpointed once
+    first: otherwise each branch's filter is pushed below the aggregate, the
+    branches stop sharing their exchange, and the log is scanned once per branch.
+    """
+    workspace(log.sparkSession)
+    counted = counted_records(log, cell_areas is not None, custom, custom_inputs).checkpoint(eager=True)
     tags = tg.resolve_records(counted, ["user_id"], app_names, stop_words, cell_areas)
     return tags.groupBy("user_id", "tag").agg(F.sum("weight").cast("long").alias("weight"))
 

@@ -49,17 +49,22 @@ def carrier_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def app_tags_of(log: DataFrame, app_names: DataFrame) -> DataFrame:
-    """App tags: the logged name, else the published name of the id, else ``APP其他``."""
-    named = _count_single(log, tg.app_name_tag())
-    lookups = (
-        log.select(tg.app_lookup_key().alias("appid"))
-        .where(F.col("appid").isNotNull())
-        .groupBy("appid")
+    """App tags: the logged name, else the published name of the id, else ``APP其他``.
+
+    One pass: rows are counted per (direct tag, lookup id), only the counted
+    lookup ids meet the dictionary, and a final aggregate sums per tag.
+    """
+    counted = (
+        log.select(tg.app_name_tag().alias("direct"), tg.app_lookup_key().alias("appid"))
+        .where(F.col("direct").isNotNull() | F.col("appid").isNotNull())
+        .groupBy("direct", "appid")
         .agg(F.count(F.lit(1)).alias("weight"))
-        .join(app_names.select("appid", F.col("appname").alias("dict_name")), "appid", "left")
-        .select(tg.app_tag_from_dictionary(F.col("dict_name")).alias("tag"), "weight")
     )
-    return named.unionByName(lookups).groupBy("tag").agg(F.sum("weight").cast("long").alias("weight"))
+    names = app_names.select("appid", F.col("appname").alias("dict_name"))
+    tagged = counted.join(names, "appid", "left").select(
+        F.coalesce(F.col("direct"), tg.app_tag_from_dictionary(F.col("dict_name"))).alias("tag"), "weight"
+    )
+    return tagged.groupBy("tag").agg(F.sum("weight").cast("long").alias("weight"))
 
 
 def app_tags(spark: SparkSession, data_dir: str) -> DataFrame:
