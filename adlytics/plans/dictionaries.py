@@ -51,7 +51,7 @@ def stop_word_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return stop_words_of(read_table(spark, data_dir, "stopwords"))
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------
+# --- The same results restated in DuckDB SQL (compared with the jobs by the tests)
 
 APP_DICT_STRICT_SQL = f"SELECT appid, appname FROM {duckdb_parts.strict_dictionary_sql()}"
 

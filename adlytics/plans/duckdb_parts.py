@@ -1,7 +1,7 @@
-"""Fragments shared by the DuckDB reference SQL that states what some jobs return.
+"""Fragments shared by the DuckDB statements that restate what some jobs return.
 
-The reference statements are independent restatements of the jobs in plain
-SQL, used by the test suite as oracles over the same tables.
+The statements are independent restatements of the jobs in plain SQL; the
+test suite runs them over the same tables and compares the results.
 """
 
 from __future__ import annotations

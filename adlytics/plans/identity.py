@@ -83,7 +83,7 @@ def largest_identity_components(spark: SparkSession, data_dir: str) -> DataFrame
     return sizes.orderBy(F.col("member_count").desc(), F.col("component").asc()).limit(LARGEST_COMPONENTS)
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------
+# --- The same results restated in DuckDB SQL (compared with the jobs by the tests)
 
 _ROW_IDS = f"(SELECT sessionid, {duckdb_parts.IDS_LIST_SQL} AS ids FROM adlog)"
 

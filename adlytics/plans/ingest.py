@@ -51,7 +51,7 @@ def ingest_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_failures(_lines(spark, data_dir))
 
 
-# Reference SQL (DuckDB): the lines ingest drops, with their field counts.
+# Restated in DuckDB SQL for the tests: the lines ingest drops, with their field counts.
 LOG_LINE_REJECTS_SQL = """
 SELECT value, CAST(len(string_split(value, ',')) AS INTEGER) AS field_count
 FROM adlog_lines

@@ -219,7 +219,7 @@ def unified_profile_serialized(spark: SparkSession, data_dir: str) -> DataFrame:
     return serialize(unified_profiles(spark, data_dir), key="component")
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------
+# --- The same results restated in DuckDB SQL (compared with the jobs by the tests)
 
 _TAGGED_ROWS = f"""(
     SELECT {duckdb_parts.PRIMARY_ID_SQL} AS user_id, a.*, n.appname AS dict_name

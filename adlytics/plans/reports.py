@@ -187,7 +187,8 @@ def sql_over_log(spark: SparkSession, data_dir: str, sql: str = REGION_COUNTS_SQ
     return sql_over_log_of(spark, read_log(spark, data_dir), sql)
 
 
-# --- Reference SQL (DuckDB, over views named like the tables) ---------------
+# --- The same results restated in DuckDB SQL, over views named like the tables;
+# the test suite compares each job with its statement.
 
 _METRICS = duckdb_parts.metrics_sql()
 

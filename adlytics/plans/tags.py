@@ -100,7 +100,7 @@ def business_area_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------
+# --- The same results restated in DuckDB SQL (compared with the jobs by the tests)
 # Each expression gives a row's single tag (NULL for none); the queries count them.
 
 _NB = duckdb_parts.not_blank_sql

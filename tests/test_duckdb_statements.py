@@ -49,7 +49,7 @@ ORDERED = {
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_root, folder, name):
+def test_matches_duckdb_statement(spark, data_root, folder, name):
     job, sql = CASES[name]
     d = data_dir(data_root, folder)
     got = job(spark, d)
@@ -61,7 +61,7 @@ def test_matches_reference_sql(spark, data_root, folder, name):
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(ORDERED))
-def test_ordered_matches_reference_sql(spark, data_root, folder, name):
+def test_ordered_matches_duckdb_statement(spark, data_root, folder, name):
     job, sql = ORDERED[name]
     d = data_dir(data_root, folder)
     got = job(spark, d).collect()
