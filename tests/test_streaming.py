@@ -34,3 +34,36 @@ def test_hourly_funnel_counts_late_rows(spark, data_root):
     full = read_log(spark, d).withColumn("hour", sreports.request_hour())
     want = metrics_report(full, ["hour"])
     assert_same_rows(got.collect(), want.collect())
+
+
+def test_profile_stream_restart_keeps_store_cumulative(spark, data_root, tmp_path):
+    from adlytics.operators import geo
+    from adlytics.plans import profiles
+    from adlytics.sources.tables import read_table
+    from adlytics.streaming import profiles as sprofiles
+
+    d = data_dir(data_root, "sf0.001")
+    log = read_log(spark, d)
+    cache = read_table(spark, d, "geohash_areas").select("geohash", "areas")
+    _, areas = geo.fill_cache(spark, log, cache, read_table(spark, d, "geocode_replies"))
+    lookup = sprofiles.tag_lookup(
+        read_table(spark, d, "app_names").select("appid", "appname"),
+        read_table(spark, d, "stopwords").select("word"),
+        areas.select("geohash", "areas"),
+    ).checkpoint(eager=True)
+    indexed = log.withColumn("__i", F.monotonically_increasing_id())
+    landing = str(tmp_path / "landing")
+    paths = [str(tmp_path / p) for p in ("profiles", "store", "ckpt")]
+    _land(spark, indexed.where(F.col("__i") % 3 == 0).drop("__i"), landing)
+    sprofiles.run_profile_stream(spark, log_stream(spark, landing), lookup, *paths)
+    _land(spark, indexed.where(F.col("__i") % 3 != 0).drop("__i"), landing)
+    final = sprofiles.run_profile_stream(spark, log_stream(spark, landing), lookup, *paths)
+    batch = profiles.profiles_of(
+        log,
+        read_table(spark, d, "app_names"),
+        read_table(spark, d, "stopwords"),
+        areas.select("geohash", "areas"),
+    )
+    assert set(map(tuple, final.collect())) == set(map(tuple, batch.collect()))
+    store = {r.user_id: r.tags for r in spark.read.parquet(paths[1]).where(F.col("day") == profiles.PROFILE_DAY).collect()}
+    assert store == {r.user_id: r.tags for r in profiles.serialize(batch).collect()}
