@@ -106,10 +106,12 @@ def build_profiles(
     custom: Sequence[Column] = (),
     custom_inputs: Sequence[str] = (),
 ) -> DataFrame:
-    """Profiles from a data folder, materialized in the checkpoint folder.
+    """Profiles from a data folder.
 
     With geo, the business-area cache is filled first (into a cache copy in a
-    run folder) so every cell is resolved before any row is tagged.
+    run folder) so every cell is resolved before any row is tagged. The tag
+    records are materialized inside ``profiles_of``; what remains is a few
+    small joins and one aggregate, cheap to evaluate again for each use.
     """
     workspace(spark)
     log, app_names, stop = _inputs(spark, data_dir)
@@ -119,7 +121,7 @@ def build_profiles(
         replies = read_table(spark, data_dir, "geocode_replies")
         _, areas = geo.fill_cache(spark, log, cache, replies, f"{run_folder(spark, 'geo_cache')}/geohash_areas")
         areas = areas.select("geohash", "areas")
-    return profiles_of(log, app_names, stop, areas, custom, custom_inputs).checkpoint(eager=True)
+    return profiles_of(log, app_names, stop, areas, custom, custom_inputs)
 
 
 def store_profiles(
