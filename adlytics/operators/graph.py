@@ -37,11 +37,12 @@ def _large_star(edges: DataFrame) -> DataFrame:
     )
     low = both.groupBy("u").agg(F.min("v").alias("m"))
     low = low.select("u", F.least(F.col("u"), F.col("m")).alias("m"))
+    # Duplicates are left for small-star: its min folds them map-side and its
+    # final distinct removes them, so no extra shuffle is spent here.
     return (
         both.where(F.col("v") > F.col("u"))
         .join(low, "u")
         .select(F.col("v").alias("a"), F.col("m").alias("b"))
-        .distinct()
     )
 
 
