@@ -145,3 +145,18 @@ def connected_components(
     )
     names = numbering.select(F.col("vid").alias("root"), F.col("id").alias("component"))
     return labelled.join(names, "root").select("id", "component")
+
+
+def component_attributes(components: DataFrame, vertices: DataFrame, id_column: str = "id") -> DataFrame:
+    """Attach each vertex record's component label; every record is kept, duplicates included.
+
+    Vertices without a record (edge endpoints only) drop out.
+    """
+    return components.withColumnRenamed("id", id_column).join(vertices, id_column, "inner")
+
+
+def component_members_with(attributed: DataFrame, attributes: list[str]) -> DataFrame:
+    """One row per component with its members' ``attributes`` as sorted structs."""
+    return attributed.groupBy("component").agg(
+        F.array_sort(F.collect_list(F.struct(*attributes))).alias("members")
+    )

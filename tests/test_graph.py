@@ -91,3 +91,25 @@ def test_transitive_ids_and_unified_profile(spark):
     assert rows[("ID: f", "IM: a")] == 0 and rows[("ID: f", "MC: m")] == 0 and rows[("ID: f", "ID: f")] == 0
     total = lambda df: sum(r.weight for r in df.collect())
     assert total(unified) == total(prof)
+
+
+def test_component_attributes_on_demo_graph(spark):
+    from adlytics.operators.graph import component_attributes, component_members_with
+
+    # A small invented social graph: (id, name, age) records and undirected links.
+    people = [(1, "Ann", 28), (2, "Bo", 27), (5, "Cy", 55), (6, "Di", 12), (7, "Ed", 40), (9, "Fa", 33),
+              (16, "Gu", 41), (21, "Ha", 29), (44, "Io", 38), (133, "Jo", 27), (138, "Ka", 25), (158, "Lu", 31)]
+    key = lambda n: f"v{n:04d}"
+    links = [(1, 133), (2, 133), (6, 133), (9, 133), (6, 138), (16, 138), (21, 138), (44, 138), (5, 158), (7, 158)]
+    vertices = spark.createDataFrame([(key(i), n, a) for i, n, a in people] + [(key(1), "Ann", 28)],
+                                     "id string, name string, age int")
+    edges = spark.createDataFrame([(key(a), key(b)) for a, b in links] + [(key(7), key(999))], "src string, dst string")
+    comps = connected_components(spark, edges)
+    attributed = component_attributes(comps, vertices)
+    assert attributed.count() == 13
+    members = {r.component: [m.name for m in r.members]
+               for r in component_members_with(attributed, ["name", "age"]).collect()}
+    assert members == {
+        key(1): sorted(["Ann", "Ann", "Bo", "Di", "Fa", "Gu", "Ha", "Io", "Jo", "Ka"]),
+        key(5): ["Cy", "Ed", "Lu"],
+    }
