@@ -108,3 +108,19 @@ def test_row_metric_flags(spark):
                             "adorderid": 5, "winprice": 2.0, "adpayment": 3.0, "isbid": 2}])
     r = log.select(*row_metrics()).first()
     assert tuple(r) == (1, 1, 1, 0, 0, 0, 1, 2.0, 3.0)
+
+
+def test_pandas_udf_tagger(spark):
+    import pandas as pd
+    from pyspark.sql.functions import pandas_udf
+
+    @pandas_udf("array<string>")
+    def screen_tag(pw: pd.Series, ph: pd.Series) -> pd.Series:
+        return pd.Series([[f"SZ{w}x{h}"] if w and h else [] for w, h in zip(pw, ph)])
+
+    log = make_log(spark, [{"imei": "u", "pw": 720, "ph": 1280}, {"imei": "u", "pw": 0, "ph": 0}])
+    names = spark.createDataFrame([], "appid string, appname string")
+    stop = spark.createDataFrame([], "word string")
+    prof = profiles.profiles_of(log, names, stop, None, custom=[screen_tag("pw", "ph")], custom_inputs=["pw", "ph"])
+    got = {r.tag: r.weight for r in prof.collect()}
+    assert got["SZ720x1280"] == 1 and got["D00010001"] == 2
