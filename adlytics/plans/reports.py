@@ -94,16 +94,23 @@ def region_counts_of(log: DataFrame) -> DataFrame:
 
 
 def publish_region_counts(
+    spark: SparkSession,
     counts: DataFrame,
     json_path: str,
     jdbc_url: str | None = None,
     jdbc_table: str = "region_counts",
     jdbc_properties: dict[str, str] | None = None,
-) -> None:
-    """Write the counts as JSON lines and, given a JDBC url, append them to a table."""
+) -> DataFrame:
+    """Write the counts as JSON lines and, given a JDBC url, append them to a SQL table.
+
+    The counts are computed once: the JSON copy is read back and that copy is
+    appended, so a rerun appends the same rows again. Returns the JSON copy.
+    """
     write_json(counts, json_path)
+    published = spark.read.schema("ct bigint, provincename string, cityname string").json(json_path)
     if jdbc_url:
-        append_jdbc(counts, jdbc_url, jdbc_table, jdbc_properties)
+        append_jdbc(published, jdbc_url, jdbc_table, jdbc_properties)
+    return published
 
 
 def region_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,13 +119,13 @@ def region_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     The JDBC target comes from the session settings ``adlytics.jdbc.url`` and
     ``adlytics.jdbc.table``; without them only the JSON copy is written.
     """
-    out = f"{run_folder(spark, 'region_counts')}/json"
-    write_json(region_counts_of(read_log(spark, data_dir)), out)
-    published = spark.read.schema("ct bigint, provincename string, cityname string").json(out)
-    url = spark.conf.get("adlytics.jdbc.url", None)
-    if url:
-        append_jdbc(published, url, spark.conf.get("adlytics.jdbc.table", "region_counts"))
-    return published
+    return publish_region_counts(
+        spark,
+        region_counts_of(read_log(spark, data_dir)),
+        f"{run_folder(spark, 'region_counts')}/json",
+        spark.conf.get("adlytics.jdbc.url", None),
+        spark.conf.get("adlytics.jdbc.table", "region_counts"),
+    )
 
 
 def app_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
