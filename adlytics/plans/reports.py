@@ -8,7 +8,7 @@ the log itself is never shuffled for the lookup.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from adlytics.operators.metrics import METRIC_COLUMNS, METRIC_INPUTS, metrics_report
 from adlytics.plans import duckdb_parts
@@ -75,6 +75,21 @@ def funnel_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics_report(read_log(spark, data_dir).select(*METRIC_INPUTS), [])
 
 
+REQUEST_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+
+
+def request_hour() -> Column:
+    """``yyyy-MM-dd HH`` of a well-formed request time (``yyyy-MM-dd HH:mm:ss``), else NULL."""
+    d = F.col("requestdate")
+    return F.when(F.coalesce(d.rlike(REQUEST_TIME_PATTERN), F.lit(False)), F.substring(d, 1, 13))
+
+
+def hourly_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nine metrics per request hour; malformed times form one NULL hour. Late rows count in their hour."""
+    log = read_log(spark, data_dir).select(request_hour().alias("hour"), *METRIC_INPUTS)
+    return metrics_report(log, ["hour"])
+
+
 def preview(df: DataFrame, keys: list[str], n: int = PREVIEW_ROWS) -> DataFrame:
     """The first ``n`` rows in ascending key order (code points, NULL first)."""
     return df.orderBy(*[F.col(k).asc_nulls_first() for k in keys]).limit(n)
@@ -214,6 +229,16 @@ LOCATION_REPORT_PREVIEW_SQL = (
     f"{LOCATION_REPORT_SQL} ORDER BY provincename NULLS FIRST, cityname NULLS FIRST LIMIT 20"
 )
 
+HOURLY_FUNNEL_SQL = f"""
+SELECT hour, {_METRICS}
+FROM (
+    SELECT CASE WHEN regexp_full_match(requestdate, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+                THEN substr(requestdate, 1, 13) END AS hour, *
+    FROM adlog
+)
+GROUP BY hour
+"""
+
 CARRIER_REPORT_PREVIEW_SQL = f"{CARRIER_REPORT_SQL} ORDER BY ispname NULLS FIRST LIMIT 20"
 
 REGION_COUNTS_SQL = (

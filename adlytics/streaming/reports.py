@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from adlytics.operators.metrics import METRIC_COLUMNS, METRIC_INPUTS, metric_aggregates
+from adlytics.plans.reports import request_hour
 from adlytics.session import run_folder
 from adlytics.sinks import keyed_upsert
 from adlytics.sources.tables import table_path
@@ -96,15 +97,6 @@ def location_report_stream(spark: SparkSession, stream: DataFrame, result_path:
     )
 
 
-REQUEST_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-
-
-def request_hour() -> Column:
-    """``yyyy-MM-dd HH`` of a well-formed request time, else NULL."""
-    d = F.col("requestdate")
-    return F.when(F.coalesce(d.rlike(REQUEST_TIME_PATTERN), F.lit(False)), F.substring(d, 1, 13))
-
-
 def hourly_funnel_stream(spark: SparkSession, stream: DataFrame, result_path: str, checkpoint: str) -> DataFrame:
     schema = T.StructType([T.StructField("hour", T.StringType())] + _metric_fields())
     return run_keyed_aggregate(

@@ -10,6 +10,7 @@ CASES = {
     "location_report_sql": (reports.location_report_sql, reports.ALT_LOCATION_REPORT_SQL),
     "carrier_report": (reports.carrier_report, reports.CARRIER_REPORT_SQL),
     "funnel_totals": (reports.funnel_totals, reports.FUNNEL_TOTALS_SQL),
+    "hourly_funnel": (reports.hourly_funnel, reports.HOURLY_FUNNEL_SQL),
     "region_counts": (reports.region_counts, reports.REGION_COUNTS_SQL),
     "sql_over_log": (reports.sql_over_log, reports.REGION_COUNTS_SQL),
     "app_report": (reports.app_report, reports.APP_REPORT_SQL),
