@@ -41,3 +41,21 @@ def geo_cache_fill(spark: SparkSession, data_dir: str) -> DataFrame:
         cache_path,
     )
     return filled.select("geohash", "areas")
+
+
+def cell_tag_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per touched cell: its in-box rows and the areas it tags with.
+
+    The areas are the cached value when it is not blank, else the value
+    resolved from the geocoding replies (which is upserted into a cache copy);
+    cells with neither are left out. This is what business-area tagging uses,
+    one row per cell instead of one per tag.
+    """
+    _, areas = geo.fill_cache(
+        spark,
+        read_log(spark, data_dir, spread=True),
+        _cache(spark, data_dir),
+        read_table(spark, data_dir, "geocode_replies"),
+        f"{run_folder(spark, 'geo_cache')}/geohash_areas",
+    )
+    return areas.select("geohash", "rows", "areas")

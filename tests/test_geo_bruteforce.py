@@ -74,14 +74,19 @@ def test_cells_lookup_fill_and_area_tags(spark, data_root, folder):
     filled = _filled(d, cells, cache)
     assert {r.geohash: r.areas for r in geo.geo_cache_fill(spark, d).collect()} == filled
     want = collections.Counter()
+    used = {}
     for g, (n, _) in cells.items():
         areas = cache.get(g)
         if blank(areas):
             areas = filled.get(g)
-        if areas is None or blank(areas):
+        if areas is None:
+            continue
+        used[g] = (n, areas)
+        if blank(areas):
             continue
         for piece in java_split(areas, ","):
             want[piece] += n
+    assert {r.geohash: (r.rows, r.areas) for r in geo.cell_tag_areas(spark, d).collect()} == used
     assert {r.tag: r.weight for r in tags.business_area_tags(spark, d).collect()} == dict(want)
 
 
