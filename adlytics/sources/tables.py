@@ -20,8 +20,13 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     repartition to the default parallelism spreads it. Column pruning and
     filters still reach the scan below the repartition.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    if splits < parallelism:
         return df.repartition(parallelism)
     return df
 
