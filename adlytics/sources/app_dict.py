@@ -8,7 +8,7 @@ lines, the line with the largest line number wins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from adlytics.functions.text import split_all, split_keep_inner
 
@@ -34,3 +34,13 @@ def parse_app_dict(lines: DataFrame, strict: bool = True) -> DataFrame:
         )
     )
     return kept.groupBy("appid").agg(F.max_by("appname", "line_no").alias("appname"))
+
+
+def read_app_dict_text(spark: SparkSession, path: str) -> DataFrame:
+    """``(line_no, value)`` from dictionary text files.
+
+    ``line_no`` increases with the position of the line in the input (file
+    order, then offset within the file), which is all "the later line wins"
+    needs; it is not dense.
+    """
+    return spark.read.text(path).select(F.monotonically_increasing_id().alias("line_no"), "value")

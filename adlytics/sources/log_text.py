@@ -9,7 +9,7 @@ stay untrimmed and a number that does not parse by Java's rules becomes 0.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from adlytics.functions.numbers import double_ok, double_or_zero, int_ok, int_or_zero
 from adlytics.layout import LOG_FIELD_COUNT, LOG_FIELDS
@@ -70,3 +70,12 @@ def parse_failures(lines: DataFrame, column: str = "value") -> DataFrame:
     names = [name for _, name, _ in numeric_fields()]
     stack = ", ".join(f"'{n}', coalesce(`{n}`, 0L)" for n in names)
     return totals.selectExpr(f"stack({len(names)}, {stack}) as (column, bad_fields)")
+
+
+def read_log_text(spark: SparkSession, path: str) -> DataFrame:
+    """Raw log lines from text files (``value``), one event per line.
+
+    A text read rather than Spark's CSV reader, because quotes are ordinary
+    characters and field counts vary; ``typed_log`` does the splitting.
+    """
+    return spark.read.text(path)

@@ -48,3 +48,26 @@ def test_end_to_end_report_equals_report_over_ingested_rows(spark, data_root):
         got = ingest.raw_to_location_report(spark, d).collect()
         want = location_report_of(ingest.ingest_log_text(spark, d)).collect()
         assert_same_rows(got, want)
+
+
+def test_text_files_round_trip(spark, tmp_path):
+    from adlytics.sources.app_dict import parse_app_dict, read_app_dict_text
+    from adlytics.sources.log_text import read_log_text
+
+    f = [""] * 85
+    f[8], f[24], f[25] = "2", "P", "C"
+    logfile = tmp_path / "log.txt"
+    logfile.write_text("\n".join([",".join(f), ",".join(f[:84]), '"quoted,' + ",".join(f[1:])]) + "\n", encoding="utf-8")
+    typed = typed_log(read_log_text(spark, str(logfile))).collect()
+    assert len(typed) == 2 and typed[1].sessionid == '"quoted'
+    # Invented dictionary lines: a header, a short line, one id on two lines.
+    dictfile = tmp_path / "apps.txt"
+    dictfile.write_text(
+        "no\tname\tkind\tver\tappid\turl\n1\tOld\tg\tv1\tA1\tu\n2\tShort\tg\tv1\tA2\t\n3\tNew\tg\tv2\tA1\tu\n",
+        encoding="utf-8",
+    )
+    lines = read_app_dict_text(spark, str(dictfile))
+    strict = {r.appid: r.appname for r in parse_app_dict(lines, strict=True).collect()}
+    lenient = {r.appid: r.appname for r in parse_app_dict(lines, strict=False).collect()}
+    assert strict == {"appid": "name", "A1": "New"}
+    assert lenient == {"appid": "name", "A1": "New", "A2": "Short"}
