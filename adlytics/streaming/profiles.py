@@ -98,11 +98,16 @@ def run_profile_stream(
     counts = profile_tag_stream(stream, lookup).groupBy("user_id", "tag").agg(F.count(F.lit(1)).alias("weight"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select("user_id", "tag", F.col("weight").cast("long").alias("weight"))
-        profiles = keyed_upsert(spark, changed, profile_path, ["user_id", "tag"], PROFILE_SCHEMA)
-        touched = changed.select("user_id").distinct()
-        current = profiles.join(touched, "user_id", "left_semi")
-        upsert_day_partition(spark, serialize(current), store_path, day, seed=store_seed)
+        # The batch feeds two writes; persisting it keeps the stateful plan
+        # from running twice in one micro-batch.
+        changed = batch.select("user_id", "tag", F.col("weight").cast("long").alias("weight")).persist()
+        try:
+            profiles = keyed_upsert(spark, changed, profile_path, ["user_id", "tag"], PROFILE_SCHEMA)
+            touched = changed.select("user_id").distinct()
+            current = profiles.join(touched, "user_id", "left_semi")
+            upsert_day_partition(spark, serialize(current), store_path, day, seed=store_seed)
+        finally:
+            changed.unpersist()
 
     (
         counts.writeStream.outputMode("update")
