@@ -15,6 +15,10 @@ Segments without content say nothing, so a set leaves them out as long as more
 segments remain than similar sets can differ in; only sets with too few
 segments index the empty ones as well.
 
+Similar sets share not one but at least a known number of keys. So a set can
+leave out that many less one of its keys, and it leaves out those that most sets
+have: the segments filled by a passage that is on many pages.
+
 Candidates are verified on whole shingle sets. Copies of one set are folded
 before the join, and groups of near copies are linked through one member at a
 time, so no group is ever expanded into all its pairs.
@@ -30,7 +34,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, functions as F, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from adlytics.llm.tables import stored
 from adlytics.llm.texts import mix, row_slices, shingle_sets, text_bytes
@@ -82,8 +86,11 @@ def _bands() -> list[_Band]:
 _LOWS = np.array([b.low for b in _bands()])
 
 
-def _keys(shingles: np.ndarray, values: np.ndarray, band: _Band) -> np.ndarray:
-    """Index keys of one sorted set; ``values`` are its shingles, mixed."""
+def _keys(shingles: np.ndarray, values: np.ndarray, band: _Band) -> tuple[np.ndarray, int]:
+    """Index keys of one sorted set, and how many of them a similar set has at least.
+
+    ``values`` are the shingles, mixed.
+    """
     n = len(shingles)
     segment = ((shingles >> np.uint64(32)) * np.uint64(band.segments)) >> np.uint64(32)
     starts = np.flatnonzero(np.concatenate([[True], segment[1:] != segment[:-1]]))
@@ -91,11 +98,11 @@ def _keys(shingles: np.ndarray, values: np.ndarray, band: _Band) -> np.ndarray:
     differ = _most_differences(n, min(n * OF // SIMILAR, band.largest))
     if not band.deletions:
         keys, of, usable = sums, names, len(starts)
-        missing = differ >= usable
+        spare = usable - differ
     else:
         sizes = np.diff(np.append(starts, n))
         usable = int((sizes > 1).sum())
-        missing = differ // (band.deletions + 1) >= usable
+        spare = usable - differ // (band.deletions + 1)
         each = np.repeat(np.arange(len(starts)), sizes)
         each = each[sizes[each] > 1]
         less = sums[np.repeat(np.arange(len(starts)), sizes)] - values
@@ -106,20 +113,24 @@ def _keys(shingles: np.ndarray, values: np.ndarray, band: _Band) -> np.ndarray:
                 dropped = values[np.array(list(combinations(range(n), k)))].sum(axis=1, dtype=np.uint64)
                 keys = np.concatenate([keys, sums[0] - dropped])
             of = np.zeros(len(keys), np.uint64)
-    if missing:
+    if spare < 1:
         few = np.setdiff1d(np.arange(band.segments, dtype=np.uint64), names if not band.deletions else names[sizes > 1])
         keys, of = np.concatenate([keys, np.zeros(len(few), np.uint64)]), np.concatenate([of, few])
-    return mix(keys ^ mix(of + band.salts + np.uint64(1)))
+    return mix(keys ^ mix(of + band.salts + np.uint64(1))), max(spare, 1)
 
 
-def index_keys(shingles: np.ndarray) -> np.ndarray:
-    """All index keys of a set: as the smaller partner, and as the larger one of the band below."""
+def index_keys(shingles: np.ndarray) -> tuple[np.ndarray, int]:
+    """All index keys of a set: as the smaller partner, and as the larger one of the band below.
+
+    The number says how many keys any similar set shares at least.
+    """
     if len(shingles) < OF - 1:
-        return np.empty(0, np.uint64)  # only equal sets are similar
+        return np.empty(0, np.uint64), 1  # only equal sets are similar
     values = mix(shingles)
     at = int(np.searchsorted(_LOWS, len(shingles), side="right")) - 1
-    own, *below = (_keys(shingles, values, _bands()[i]) for i in (at, at - 1) if i >= 0 and len(shingles) <= _bands()[i].largest)
-    return np.unique(np.concatenate([own, *below]))
+    bands = [_bands()[i] for i in (at, at - 1) if i >= 0 and len(shingles) <= _bands()[i].largest]
+    keys, shared = zip(*(_keys(shingles, values, band) for band in bands))
+    return np.unique(np.concatenate(keys)), min(shared)
 
 
 def _set_slices(batch: pa.RecordBatch, words: int) -> Iterator[tuple[int, list[np.ndarray]]]:
@@ -134,40 +145,58 @@ def _set_hash(shingles: np.ndarray) -> int:
     return int(mix(mix(shingles).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0]) if len(shingles) else 0
 
 
+# Whether an even or odd number of a set's shingles fall on each bit of so many 64-bit words.
+PARITY = [f"parity{i}" for i in range(8)]
+
+
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    bits = np.bincount((mix(shingles) % np.uint64(64 * len(PARITY))).astype(np.int64), minlength=64 * len(PARITY)) & 1
+    return np.packbits(bits.astype(np.uint8)).view(np.int64)
+
+
+def _may_be_similar(a: str, b: str) -> Column:
+    """False only for sets that differ too much: each bit of unequal parity takes a shingle of its own."""
+    differ = sum((F.bit_count(F.col(f"{a}.{p}").bitwiseXOR(F.col(f"{b}.{p}"))) for p in PARITY), F.lit(0))
+    return differ * (OF + SIMILAR) <= (F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")) * (OF - SIMILAR)
+
+
 def _document_sets(rows: DataFrame, words: int) -> DataFrame:
-    """``(id, n_shingles, set)``; ``set`` is equal for equal sets and 0 for empty ones."""
+    """``(id, n_shingles, set, parity...)``; ``set`` is equal for equal sets and 0 for empty ones."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, hashes = [], []
+            sizes, hashes, parities = [], [], [np.empty((0, len(PARITY)), np.int64)]
             for _, sets in _set_slices(batch, words):
                 sizes += map(len, sets)
                 hashes += map(_set_hash, sets)
+                parities += [_parity(s)[None] for s in sets]
             columns = [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(hashes, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, names=["id", "n_shingles", "set"])
+            columns += [pa.array(np.ascontiguousarray(c)) for c in np.concatenate(parities).T]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "n_shingles", "set", *PARITY])
 
-    return rows.mapInArrow(run, "id long, n_shingles long, set long")
+    return rows.mapInArrow(run, "id long, n_shingles long, set long" + "".join(f", {p} long" for p in PARITY))
 
 
 def _index(rows: DataFrame, words: int) -> DataFrame:
-    """``(key, id)`` of the first document of each set that a task meets."""
+    """``(key, id, shared)`` of the first document of each set that a task meets."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         met: set[int] = set()
         for batch in batches:
             ids = batch.column("id").to_numpy()
             for first, sets in _set_slices(batch, words):
-                keys, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+                keys, owners, least = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int32)]
                 for at, shingles in enumerate(sets, first):
                     if (name := _set_hash(shingles)) not in met:
                         met.add(name)
-                        keys.append(index_keys(shingles))
-                        owners.append(np.full(len(keys[-1]), ids[at]))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(owners))], names=["key", "id"]
-                )
+                        found, shared = index_keys(shingles)
+                        keys.append(found)
+                        owners.append(np.full(len(found), ids[at]))
+                        least.append(np.full(len(found), shared, np.int32))
+                columns = [np.concatenate(keys).view(np.int64), np.concatenate(owners), np.concatenate(least)]
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["key", "id", "shared"])
 
-    return rows.mapInArrow(run, "key long, id long")
+    return rows.mapInArrow(run, "key long, id long, shared int")
 
 
 def _verified(pairs: DataFrame, rows: DataFrame, words: int) -> DataFrame:
@@ -218,22 +247,23 @@ def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", w
     )
 
     by_key = Window.partitionBy("key")
-    shared = _index(rows, words).select("key", "id", F.min("id").over(by_key).alias("low"), F.max("id").over(by_key).alias("high"))
-    shared = shared.where("low < high").select("key", "id", "low")
-    renamed = same.select(F.col("a").alias("id"), F.col("b").alias("first"))
-    members = stored(
-        shared.join(renamed, "id", "left").select("key", F.coalesce("first", "id").alias("id"), "low"), "shared-keys"
+    index = _index(rows, words).select(
+        "key", "id", "shared", F.min("id").over(by_key).alias("low"), F.max("id").over(by_key).alias("high"), F.count("id").over(by_key).alias("sets")
     )
+    most_common = Window.partitionBy("id").orderBy(F.desc("sets"), "key")
+    rarer = index.where("low < high").withColumn("place", F.row_number().over(most_common)).where("place >= shared")
+    renamed = same.select(F.col("a").alias("id"), F.col("b").alias("first"))
+    members = rarer.join(renamed, "id", "left").select("key", F.coalesce("first", "id").alias("id"), "shared")
+    members = stored(members.withColumn("low", F.min("id").over(by_key)).withColumn("high", F.max("id").over(by_key)).where("low < high"), "shared-keys")
 
     # First each document meets the one it shares most keys with among the smallest of each key.
-    lows = renamed.select(F.col("id").alias("low"), F.col("first").alias("low_first"))
     best = (
-        members.groupBy("low", "id").count()
-        .join(lows, "low", "left")
-        .select("id", F.coalesce("low_first", "low").alias("low"), "count")
-        .where("id != low")
+        members.where("id != low")
+        .groupBy("low", "id")
+        .agg(F.count("key").alias("n"), F.first("shared").alias("shared"))
+        .where("n >= shared")
         .groupBy("id")
-        .agg(F.max_by("low", F.struct("count", -F.col("low"))).alias("low"))
+        .agg(F.max_by("low", F.struct("n", -F.col("low"))).alias("low"))
     )
     links = _verified(best.select(F.col("low").alias("a"), F.col("id").alias("b")), rows, words)
     groups = connected_components_long(spark, links).toDF("id", "group")
@@ -241,9 +271,10 @@ def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", w
     # Then only documents of different groups that share a key remain to be compared.
     grouped = members.join(groups, "id", "left").select("key", "id", F.coalesce("group", "id").alias("group"))
     open_ = grouped.withColumn("low", F.min("group").over(by_key)).withColumn("high", F.max("group").over(by_key))
-    rest = stored(open_.where("low < high").select("key", "id", "group").distinct(), "open-keys")
-    other = rest.toDF("key", "other", "other_group")
-    across = rest.join(other, "key").where("group < other_group").select(F.col("id").alias("a"), F.col("other").alias("b")).distinct()
+    rest = open_.where("low < high").select("key", "id", "group").distinct()
+    rest = stored(rest.join(sets.dropDuplicates(["id"]).select("id", "n_shingles", *PARITY), "id"), "open-keys")
+    different = (F.col("x.key") == F.col("y.key")) & (F.col("x.group") < F.col("y.group")) & _may_be_similar("x", "y")
+    across = rest.alias("x").join(rest.alias("y"), different).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
     links = links.union(_verified(across, rows, words)).union(same)
 
     found = connected_components_long(spark, links).toDF("id", "component")
@@ -252,6 +283,15 @@ def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", w
     )
 
 
+def one_per_group(docs: DataFrame, id: str = "doc_id", text: str = "text", words: int = WORDS) -> DataFrame:
+    """``docs``, all columns, with the smallest id of each group of similar documents.
+
+    Rows that share an id stay or go together; rows without an id stay.
+    """
+    others = similar_documents(docs, id, text, words).where(F.col("component_id") != F.col(id)).select(id).distinct()
+    return docs.join(others, id, "left_anti").select(*docs.columns)
+
+
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of similar documents over the whole document table."""
     return similar_documents(read_table(spark, data_dir, "documents"))

@@ -36,7 +36,7 @@ LENGTH = 200
 GRAM = 32
 SHARD_BYTES = 4 << 20
 # Different runs of one anchor that suffix arrays compare; beyond it, hashes do.
-MOST_RUNS = 20_000
+MOST_RUNS = 1_000
 
 
 def _anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
