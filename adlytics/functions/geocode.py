@@ -16,8 +16,13 @@ from adlytics.functions.text import split_keep_inner
 
 
 def parse_body(body: Column) -> Column:
-    """The body as a Variant; NULL when it is not valid JSON."""
-    return F.try_parse_json(body)
+    """The body as a Variant; NULL when it is not one valid JSON value.
+
+    The parser ignores what follows a value, so the body is parsed as the only
+    element of an array, where nothing may follow.
+    """
+    values = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))), "$", "array<variant>")
+    return F.when(F.size(values) == 1, values[0])
 
 
 def _get(v: Column, path: str, type_: str) -> Column:
@@ -25,8 +30,10 @@ def _get(v: Column, path: str, type_: str) -> Column:
 
 
 def status_ok(v: Column) -> Column:
-    """``status`` is a number or numeric string other than 0 (missing counts as 0)."""
-    return F.coalesce(_get(v, "$.status", "double"), F.lit(0.0)) != F.lit(0.0)
+    """``status`` is a number or numeric string other than 0 (all else counts as 0)."""
+    kind = F.schema_of_variant(_get(v, "$.status", "variant"))
+    number = F.coalesce(_get(v, "$.status", "double"), F.lit(0.0))
+    return (number != F.lit(0.0)) & (F.coalesce(kind, F.lit("")) != F.lit("BOOLEAN"))
 
 
 def _object_size(v: Column, path: str) -> Column:

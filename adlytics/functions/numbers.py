@@ -17,13 +17,14 @@ from pyspark.sql import Column, functions as F
 _UNICODE_DIGITS = "٠١٢٣٤٥٦٧٨٩" "۰۱۲۳۴۵۶۷۸۹" "०१२३४५६७८९" "０１２３４５６７８９"
 _ASCII_DIGITS = "0123456789" * 4
 
-_INT_GRAMMAR = r"^[+-]?[0-9]+$"
+# \z is the very end of the text; $ would also match before a final line end.
+_INT_GRAMMAR = r"^[+-]?[0-9]+\z"
 
 # Java's decimal floating-point literal after String.trim(): optional sign, then
 # NaN, Infinity, or digits with an optional fraction and exponent and an
 # optional f/F/d/D suffix. Hexadecimal floating literals are not supported.
 _DOUBLE_GRAMMAR = (
-    r"^[\x00-\x20]*[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)[\x00-\x20]*$"
+    r"^[\x00-\x20]*[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)[\x00-\x20]*\z"
 )
 
 
@@ -54,7 +55,7 @@ def _double_value(c: Column) -> Column:
 
 def double_ok(c: Column) -> Column:
     """True when Java's ``Double.parseDouble`` would accept the text."""
-    return F.coalesce(c.rlike(_DOUBLE_GRAMMAR), F.lit(False))
+    return _double_value(c).isNotNull()
 
 
 def double_or_zero(c: Column) -> Column:

@@ -31,7 +31,7 @@ def split_keep_inner(c: Column, delimiter: str) -> Column:
     and ``'a,,b,,'`` gives ``['a', '', 'b']``. NULL stays NULL.
     """
     esc = "\\" + delimiter if delimiter in r".|$^*+?()[]{}\\" else delimiter
-    stripped = F.regexp_replace(c, f"(?:{esc})+$", "")
+    stripped = F.regexp_replace(c, rf"(?:{esc})+\z", "")
     return (
         F.when(c.isNull(), F.lit(None))
         .when((c != F.lit("")) & (stripped == F.lit("")), F.array().cast("array<string>"))

@@ -38,11 +38,12 @@ def cell_counts(log: DataFrame) -> DataFrame:
     """``(geohash, rows, request)``: in-box rows per cell and the cell's request row.
 
     The request row is the one with the smallest parsed long, then lat, then
-    long text, then lat text; min over a struct keeps this a partial aggregate.
+    long text, then lat text. Rows are first counted per coordinates, by hash,
+    so that only distinct coordinates are sorted.
     """
-    located = located_rows(log)
-    return located.groupBy("geohash").agg(
-        F.count(F.lit(1)).alias("rows"),
+    places = located_rows(log).groupBy("geohash", "lon", "lat_deg", "long", "lat").agg(F.count(F.lit(1)).alias("n"))
+    return places.groupBy("geohash").agg(
+        F.sum("n").alias("rows"),
         F.min(F.struct(F.col("lon"), F.col("lat_deg"), F.col("long"), F.col("lat"))).alias("request"),
     )
 

@@ -36,7 +36,9 @@ def _large_star(edges: DataFrame) -> DataFrame:
         edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
     )
     low = both.groupBy("u").agg(F.min("v").alias("m"))
-    low = low.select("u", F.least(F.col("u"), F.col("m")).alias("m"))
+    # Read back from the checkpoint, this side no longer is an aggregate on the
+    # join key, so adaptive execution can split the partition of a hub.
+    low = low.select("u", F.least(F.col("u"), F.col("m")).alias("m")).checkpoint(eager=True)
     # Duplicates are left for small-star: its min folds them map-side and its
     # final distinct removes them, so no extra shuffle is spent here.
     return (
@@ -52,7 +54,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     Edges arrive oriented ``a > b``, so the smaller neighbours of ``a`` are
     exactly the ``b`` of its edges.
     """
-    low = edges.groupBy("a").agg(F.min("b").alias("m"))
+    low = edges.groupBy("a").agg(F.min("b").alias("m")).checkpoint(eager=True)
     joined = edges.join(low, "a")
     to_min = joined.where(F.col("b") != F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b"))
     self_to_min = low.select("a", F.col("m").alias("b"))

@@ -75,7 +75,7 @@ def funnel_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics_report(read_log(spark, data_dir).select(*METRIC_INPUTS), [])
 
 
-REQUEST_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+REQUEST_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 
 def request_hour() -> Column:

@@ -9,7 +9,6 @@ folder would not survive the loss of an executor.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -27,6 +26,8 @@ DEFAULT_CONF: dict[str, str] = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.session.timeZone": "UTC",
+    # Geocoding replies may repeat a key; the last one counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -81,12 +82,3 @@ def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the workspace for one run of a job."""
     base = workspace(spark).rstrip("/")
     return f"{base}/{name}/{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for checks done with the local file system."""
-    if path.startswith("file:"):
-        path = path[len("file:") :]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.normpath(path)

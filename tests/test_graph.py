@@ -37,12 +37,12 @@ def _check(spark, edges, vertices=None):
     return got
 
 
-def test_graph_demo(spark):
-    pairs = [(1, 133), (2, 133), (6, 133), (9, 133), (6, 138), (16, 138), (21, 138), (44, 138), (5, 158), (7, 158)]
-    ids = [1, 2, 5, 6, 7, 9, 16, 21, 44, 133, 138, 158]
-    key = lambda n: f"v{n:04d}"
-    got = _check(spark, [(key(a), key(b)) for a, b in pairs], [key(i) for i in ids])
-    assert len(set(got.values())) == 2
+def test_two_trees_and_a_triangle(spark):
+    tree = [("k4", "k2"), ("k2", "k9"), ("k9", "k7")]
+    star = [("p8", f"p{i}") for i in range(1, 6)]
+    triangle = [("z1", "z3"), ("z3", "z2"), ("z2", "z1")]
+    got = _check(spark, tree + star + triangle)
+    assert set(got.values()) == {"k2", "p1", "z1"}
 
 
 def test_isolated_cycle_chain_and_hub(spark):
@@ -93,23 +93,13 @@ def test_transitive_ids_and_unified_profile(spark):
     assert total(unified) == total(prof)
 
 
-def test_component_attributes_on_demo_graph(spark):
+def test_component_attributes(spark):
     from adlytics.operators.graph import component_attributes, component_members_with
 
-    # A small invented social graph: (id, name, age) records and undirected links.
-    people = [(1, "Ann", 28), (2, "Bo", 27), (5, "Cy", 55), (6, "Di", 12), (7, "Ed", 40), (9, "Fa", 33),
-              (16, "Gu", 41), (21, "Ha", 29), (44, "Io", 38), (133, "Jo", 27), (138, "Ka", 25), (158, "Lu", 31)]
-    key = lambda n: f"v{n:04d}"
-    links = [(1, 133), (2, 133), (6, 133), (9, 133), (6, 138), (16, 138), (21, 138), (44, 138), (5, 158), (7, 158)]
-    vertices = spark.createDataFrame([(key(i), n, a) for i, n, a in people] + [(key(1), "Ann", 28)],
-                                     "id string, name string, age int")
-    edges = spark.createDataFrame([(key(a), key(b)) for a, b in links] + [(key(7), key(999))], "src string, dst string")
-    comps = connected_components(spark, edges)
-    attributed = component_attributes(comps, vertices)
-    assert attributed.count() == 13
-    members = {r.component: [m.name for m in r.members]
-               for r in component_members_with(attributed, ["name", "age"]).collect()}
-    assert members == {
-        key(1): sorted(["Ann", "Ann", "Bo", "Di", "Fa", "Gu", "Ha", "Io", "Jo", "Ka"]),
-        key(5): ["Cy", "Ed", "Lu"],
-    }
+    # Invented sensors; two records share the id s3, and s9 has no record.
+    sensors = [("s1", "roof"), ("s2", "hall"), ("s3", "attic"), ("s3", "cellar"), ("s4", "yard"), ("s5", "gate")]
+    vertices = spark.createDataFrame(sensors, "id string, place string")
+    edges = spark.createDataFrame([("s1", "s3"), ("s3", "s2"), ("s5", "s4"), ("s5", "s9")], "src string, dst string")
+    attributed = component_attributes(connected_components(spark, edges), vertices)
+    members = {r.component: [m.place for m in r.members] for r in component_members_with(attributed, ["place"]).collect()}
+    assert members == {"s1": ["attic", "cellar", "hall", "roof"], "s4": ["gate", "yard"]}
