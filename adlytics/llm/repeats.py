@@ -34,7 +34,7 @@ from adlytics.sources.tables import read_table
 
 LENGTH = 200
 GRAM = 32
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 1 << 20
 # Different runs of one anchor that suffix arrays compare; beyond it, hashes do.
 MOST_RUNS = 1_000
 
