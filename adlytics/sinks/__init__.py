@@ -1,18 +1,17 @@
 """Writers: JSON lines, partitioned Parquet, JDBC append and keyed upserts.
 
-Upserts never overwrite files that a lazy plan still reads: the merged result
-is first written to a staging folder, and only then moved into place. Moves go
-through the Hadoop FileSystem of the target path, so they work on any file
-system Spark can write to. The upserts assume a single writer per table.
+Upserts write each change as a new version of the table (see ``versions``), so a
+job that is killed leaves the table as it was. They assume a single writer per
+table; ``read_versioned`` reads what they wrote.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
+from adlytics.sinks.versions import has_versions, read_versioned, write_version
+
 
 def write_json(df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists") -> None:
     """Write JSON lines; ``single_file`` merges the (small) result into one file."""
@@ -43,43 +42,6 @@ def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str]
     df.write.mode("append").jdbc(url, table, properties=properties or {})
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, hpath, jvm
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath, _ = _fs(spark, path)
-    return bool(fs.exists(hpath))
-
-
-def _swap_into_place(spark: SparkSession, staged: str, target: str) -> None:
-    """Move a fully written ``staged`` folder to ``target``, replacing it.
-
-    The old target is first renamed aside and removed only after the new one is
-    in place, so a failure leaves either the old or the new table.
-    """
-    fs, target_path, jvm = _fs(spark, target)
-    staged_path = jvm.org.apache.hadoop.fs.Path(staged)
-    aside = None
-    if fs.exists(target_path):
-        aside = jvm.org.apache.hadoop.fs.Path(f"{target.rstrip('/')}.replaced-{uuid.uuid4().hex}")
-        if not fs.rename(target_path, aside):
-            raise OSError(f"could not move {target} aside")
-    else:
-        parent = target_path.getParent()
-        if parent is not None and not fs.exists(parent):
-            fs.mkdirs(parent)
-    if not fs.rename(staged_path, target_path):
-        if aside is not None:
-            fs.rename(aside, target_path)
-        raise OSError(f"could not move {staged} to {target}")
-    if aside is not None:
-        fs.delete(aside, True)
-
-
 def keyed_upsert(
     spark: SparkSession,
     updates: DataFrame,
@@ -91,24 +53,17 @@ def keyed_upsert(
     """Upsert ``updates`` into the Parquet table at ``target`` on ``keys``.
 
     Keys present in ``updates`` take the new row; other stored rows are kept.
-    When the table does not exist yet it starts from ``seed`` (or empty). The
-    merge is staged next to the target and then moved into place. Returns the
-    table as stored afterwards.
+    When the table does not exist yet it starts from ``seed`` (or empty).
+    Returns the table as stored afterwards.
     """
     columns = [f.name for f in schema.fields]
-    if path_exists(spark, target):
-        current = spark.read.schema(schema).parquet(target)
-    elif seed is not None:
-        current = seed.select(*columns)
-    else:
-        current = spark.createDataFrame([], schema)
+    current = read_versioned(spark, target, schema)
+    if current is None:
+        current = seed.select(*columns) if seed is not None else spark.createDataFrame([], schema)
     new_rows = updates.select(*columns)
     kept = _anti_join_null_safe(current, new_rows, keys)
-    merged = kept.unionByName(new_rows)
-    staged = f"{target.rstrip('/')}.staging-{uuid.uuid4().hex}"
-    merged.write.mode("errorifexists").parquet(staged)
-    _swap_into_place(spark, staged, target)
-    return spark.read.schema(schema).parquet(target)
+    write_version(spark, kept.unionByName(new_rows), target)
+    return read_versioned(spark, target, schema)
 
 
 def _anti_join_null_safe(current: DataFrame, new_rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -135,10 +90,8 @@ def upsert_day_partition(
 
     Only the partition of ``day`` is rewritten: its stored rows for keys not in
     ``updates`` survive, keys in ``updates`` are replaced (never added to), and
-    every other day is untouched. The new partition is staged first; Spark's
-    dynamic partition overwrite then swaps in just that partition at job commit,
-    so a failed run leaves the previous store. A missing store is created from
-    ``seed`` (or empty).
+    every other day is untouched. A failed run leaves the previous store. A missing
+    store is created from ``seed`` (or empty).
     """
     schema = T.StructType(
         [T.StructField(key, T.StringType())]
@@ -147,28 +100,13 @@ def upsert_day_partition(
     )
     columns = [key, *value_columns, day_column]
     new_rows = updates.select(key, *value_columns).withColumn(day_column, F.lit(day))
-    if not path_exists(spark, store):
-        # A new store is written once: the seed's other days, its rows for
-        # this day that are not replaced, and the new rows.
-        initial = seed.select(*columns) if seed is not None else spark.createDataFrame([], schema)
-        other_days = initial.where(F.col(day_column).isNull() | (F.col(day_column) != F.lit(day)))
-        kept = initial.where(F.col(day_column) == F.lit(day)).join(new_rows.select(key), on=key, how="left_anti")
-        write_partitioned(other_days.unionByName(kept).unionByName(new_rows), store, [day_column])
-        return spark.read.schema(schema).parquet(store).select(key, day_column, *value_columns)
-    stored = spark.read.schema(schema).parquet(store)
-    old_day = stored.where(F.col(day_column) == F.lit(day))
-    kept = old_day.join(new_rows.select(key), on=key, how="left_anti")
-    merged = kept.unionByName(new_rows)
-    staged = f"{store.rstrip('/')}.staging-{uuid.uuid4().hex}"
-    merged.write.mode("errorifexists").parquet(staged)
-    staged_df = spark.read.schema(schema).parquet(staged)
-    (
-        staged_df.hint("rebalance", day_column)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(day_column)
-        .parquet(store)
-    )
-    fs, staged_path, _ = _fs(spark, staged)
-    fs.delete(staged_path, True)
-    return spark.read.schema(schema).parquet(store).select(key, day_column, *value_columns)
+    stored = read_versioned(spark, store, schema, partitioned=True)
+    if stored is None:
+        stored = seed.select(*columns) if seed is not None else spark.createDataFrame([], schema)
+    same_day = F.col(day_column) == F.lit(day)
+    merged = stored.where(same_day).join(new_rows.select(key), on=key, how="left_anti").unionByName(new_rows)
+    if not has_versions(spark, store):
+        # The first version takes over the other days too.
+        merged = merged.unionByName(stored.where(F.col(day_column).isNull() | ~same_day))
+    write_version(spark, merged, store, day_column)
+    return read_versioned(spark, store, schema, partitioned=True).select(key, day_column, *value_columns)

@@ -21,7 +21,7 @@ from adlytics.operators import geo, taggers as tg
 from adlytics.operators.ids import with_ids
 from adlytics.plans.profiles import PROFILE_DAY, TAG_INPUTS, serialize
 from adlytics.session import run_folder, workspace
-from adlytics.sinks import keyed_upsert, upsert_day_partition
+from adlytics.sinks import keyed_upsert, read_versioned, upsert_day_partition
 from adlytics.sources.tables import read_log, read_table, table_path
 from adlytics.streaming import log_stream
 
@@ -117,7 +117,8 @@ def run_profile_stream(
         .start()
         .awaitTermination()
     )
-    return spark.read.schema(PROFILE_SCHEMA).parquet(profile_path)
+    stored = read_versioned(spark, profile_path, PROFILE_SCHEMA)
+    return stored if stored is not None else spark.createDataFrame([], PROFILE_SCHEMA)
 
 
 def stream_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

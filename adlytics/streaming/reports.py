@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from adlytics.operators.metrics import METRIC_COLUMNS, METRIC_INPUTS, metric_aggregates
 from adlytics.plans.reports import request_hour
 from adlytics.session import run_folder
-from adlytics.sinks import keyed_upsert
+from adlytics.sinks import keyed_upsert, read_versioned
 from adlytics.sources.tables import table_path
 from adlytics.streaming import log_stream
 
@@ -47,7 +47,12 @@ def run_keyed_aggregate(
     aggregated = stream.groupBy(*keys).agg(*aggregates)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        keyed_upsert(spark, batch.select(*columns), result_path, keys, schema)
+        # The upsert reads the batch twice; persisting it keeps the stateful plan from running twice.
+        changed = batch.select(*columns).persist()
+        try:
+            keyed_upsert(spark, changed, result_path, keys, schema)
+        finally:
+            changed.unpersist()
 
     writer = (
         aggregated.writeStream.outputMode("update")
@@ -58,15 +63,8 @@ def run_keyed_aggregate(
     if query_name:
         writer = writer.queryName(query_name)
     writer.start().awaitTermination()
-    return spark.read.schema(schema).parquet(result_path) if _exists(spark, result_path) else spark.createDataFrame(
-        [], schema
-    )
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    from adlytics.sinks import path_exists
-
-    return path_exists(spark, path)
+    stored = read_versioned(spark, result_path, schema)
+    return stored if stored is not None else spark.createDataFrame([], schema)
 
 
 def region_counts_stream(spark: SparkSession, stream: DataFrame, result_path: str, checkpoint: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from adlytics.functions import geocode as G
 from adlytics.operators import geo
+from adlytics.sinks import read_versioned
 from logrows import make_log
 
 DOCS = [
@@ -55,10 +56,10 @@ def test_cache_fill_resolves_each_cell_once(spark, tmp_path):
     filled, areas = geo.fill_cache(spark, log, cache, replies, path)
     assert [tuple(r) for r in filled.collect()] == [("wx4ew8q6", "North")]
     assert {tuple(r) for r in areas.collect()} == {("wx4ew8q6", 2, "North")}
-    stored = {r.geohash: r.areas for r in spark.read.parquet(path).collect()}
+    warm = read_versioned(spark, path, cache.schema)
+    stored = {r.geohash: r.areas for r in warm.collect()}
     assert stored == {"other": "X", "wx4ew8q6": "North"}
     # A warm cache resolves nothing new and gives the same areas.
-    warm = spark.read.parquet(path)
     filled2, areas2 = geo.fill_cache(spark, log, warm, replies, None)
     assert filled2.count() == 0
     assert {tuple(r) for r in areas2.collect()} == {("wx4ew8q6", 2, "North")}

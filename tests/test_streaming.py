@@ -1,9 +1,11 @@
 """Streaming jobs: the final state equals the batch job, across a restart."""
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adlytics.operators.metrics import metrics_report
 from adlytics.plans import reports
+from adlytics.sinks import read_versioned
 from adlytics.sources.tables import read_log
 from adlytics.streaming import log_stream
 from adlytics.streaming import reports as sreports
@@ -65,5 +67,6 @@ def test_profile_stream_restart_keeps_store_cumulative(spark, data_root, tmp_pat
         areas.select("geohash", "areas"),
     )
     assert set(map(tuple, final.collect())) == set(map(tuple, batch.collect()))
-    store = {r.user_id: r.tags for r in spark.read.parquet(paths[1]).where(F.col("day") == profiles.PROFILE_DAY).collect()}
+    stored = read_versioned(spark, paths[1], T.StructType.fromDDL("user_id string, tags string, day string"), partitioned=True)
+    store = {r.user_id: r.tags for r in stored.where(F.col("day") == profiles.PROFILE_DAY).collect()}
     assert store == {r.user_id: r.tags for r in profiles.serialize(batch).collect()}
