@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame
 
 from adlytics.session import run_folder
 
+# Texts are long, so workers get them in Arrow batches of about so many bytes.
+BATCH_BYTES = 8 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to a new shared folder and read it back.
@@ -13,6 +17,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     The result is computed a single time, survives the loss of executors, cuts
     the lineage and has size statistics for the joins that follow.
     """
-    folder = run_folder(df.sparkSession, name)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    spark = df.sparkSession
+    folder = run_folder(spark, name)
+    before = spark.conf.get(_BATCH_SETTING)
+    spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+    try:
+        df.write.parquet(folder)
+    finally:
+        spark.conf.set(_BATCH_SETTING, before)
+    return spark.read.schema(df.schema).parquet(folder)
