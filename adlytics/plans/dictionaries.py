@@ -47,6 +47,11 @@ def stop_words_of(words: DataFrame) -> DataFrame:
     return words.select("word").where(F.col("word").isNotNull()).distinct()
 
 
+def read_stop_words_text(spark: SparkSession, path: str) -> DataFrame:
+    """``word``, one per line of the text files at ``path``, untrimmed."""
+    return spark.read.text(path).select(F.col("value").alias("word"))
+
+
 def stop_word_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return stop_words_of(read_table(spark, data_dir, "stopwords"))
 

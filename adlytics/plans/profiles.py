@@ -131,24 +131,23 @@ def store_profiles(
     return upsert_day_partition(spark, serialize(profile), store, day, seed=seed)
 
 
-def _store_copy(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
+def _stored_for_day(spark: SparkSession, data_dir: str, profile: DataFrame, day: str, store: str | None) -> DataFrame:
+    """Upsert into ``store``, or into a new one of this run; a new store starts from the stored profile table."""
     seed = read_table(spark, data_dir, "tag_store").select("user_id", "tags", "day")
-    return f"{run_folder(spark, 'profile_store')}/tag_store", seed
+    return store_profiles(spark, profile, store or f"{run_folder(spark, 'profile_store')}/tag_store", day, seed)
 
 
-def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profiles from all taggers; stored for the day in a copy of the profile store."""
+def user_profiles(spark: SparkSession, data_dir: str, day: str = PROFILE_DAY, store: str | None = None) -> DataFrame:
+    """Profiles from all taggers, also stored under ``day`` (``yyyyMMdd``) in the profile store at ``store``."""
     profile = build_profiles(spark, data_dir, with_geo=True)
-    store, seed = _store_copy(spark, data_dir)
-    store_profiles(spark, profile, store, seed=seed)
+    _stored_for_day(spark, data_dir, profile, day, store)
     return profile
 
 
-def user_profiles_nogeo(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_profiles_nogeo(spark: SparkSession, data_dir: str, day: str = PROFILE_DAY, store: str | None = None) -> DataFrame:
     """Profiles without business-area tags; stored like ``user_profiles``."""
     profile = build_profiles(spark, data_dir, with_geo=False)
-    store, seed = _store_copy(spark, data_dir)
-    store_profiles(spark, profile, store, seed=seed)
+    _stored_for_day(spark, data_dir, profile, day, store)
     return profile
 
 
@@ -156,11 +155,15 @@ def profile_serialized(spark: SparkSession, data_dir: str) -> DataFrame:
     return serialize(build_profiles(spark, data_dir, with_geo=True))
 
 
-def profile_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The profile store after upserting this run's profiles for the day."""
-    profile = build_profiles(spark, data_dir, with_geo=True)
-    store, seed = _store_copy(spark, data_dir)
-    return store_profiles(spark, profile, store, seed=seed)
+def profile_store_upsert(spark: SparkSession, data_dir: str, day: str = PROFILE_DAY, store: str | None = None) -> DataFrame:
+    """The profile store after upserting this run's profiles for ``day``."""
+    return _stored_for_day(spark, data_dir, build_profiles(spark, data_dir, with_geo=True), day, store)
+
+
+def profile_store_history(spark: SparkSession, data_dir: str, day: str = PROFILE_DAY, store: str | None = None) -> DataFrame:
+    """Per user, the days in the profile store after the upsert, in ascending order."""
+    stored = profile_store_upsert(spark, data_dir, day, store)
+    return stored.groupBy("user_id").agg(F.array_sort(F.collect_set("day")).alias("days"))
 
 
 def tag_audience_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,7 +189,7 @@ def custom_tagger_profiles(
     taggers: Sequence[Column] | None = None,
     inputs: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Profiles with caller-supplied taggers added to the built-in ones.
+    """Profiles with caller-supplied taggers added to all built-in ones, business areas included.
 
     A tagger is any ``array<string>`` column over log columns (``inputs`` lists
     the columns it reads); a vectorized ``pandas_udf`` works as well. Its tags
@@ -195,7 +198,7 @@ def custom_tagger_profiles(
     """
     if taggers is None:
         taggers, inputs = [request_hour_tagger()], ["requestdate"]
-    return build_profiles(spark, data_dir, with_geo=False, custom=taggers, custom_inputs=inputs or ())
+    return build_profiles(spark, data_dir, with_geo=True, custom=taggers, custom_inputs=inputs or ())
 
 
 def unified_profiles_of(profile: DataFrame, components: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 import pandas as pd
 from pyspark.sql import functions as F
 
-from adlytics.plans import profiles
+from adlytics.plans import dictionaries, profiles
+from adlytics.sources.tables import read_table
 from conftest import data_dir
 
 
@@ -51,3 +52,29 @@ def test_unified_profiles_conserve_weight_and_list_members(spark, data_root):
     preview = profiles.unified_profile_preview(spark, d).collect()
     ordered = sorted(((r.component, r.tag) for r in unified.collect()), key=lambda k: (k[0].encode(), k[1].encode()))
     assert [(r.component, r.tag) for r in preview] == ordered[:20]
+
+
+def test_two_days_update_one_store(spark, data_root, tmp_path):
+    folder, store = data_dir(data_root, "sf0.001"), str(tmp_path / "store")
+    profiles.profile_store_upsert(spark, folder, "20261110", store)
+    history = {r.user_id: r.days for r in profiles.profile_store_history(spark, folder, "20261111", store).collect()}
+    before = {(r.user_id, r.day) for r in read_table(spark, folder, "tag_store").collect()}
+    users = {r.user_id for r in profiles.profile_serialized(spark, folder).collect()}
+    expected = before | {(u, d) for u in users for d in ("20261110", "20261111")}
+    assert {(u, d) for u, days in history.items() for d in days} == expected
+    assert all(days == sorted(set(days)) for days in history.values())
+
+
+def test_custom_taggers_join_all_built_in_ones(spark, data_root):
+    folder = data_dir(data_root, "sf0.001")
+    built_in = {tuple(r) for r in profiles.build_profiles(spark, folder, with_geo=True).collect()}
+    custom = {tuple(r) for r in profiles.custom_tagger_profiles(spark, folder).collect()}
+    assert built_in <= custom
+    assert {tag[0] for _, tag, _ in custom - built_in} == {"H"}
+
+
+def test_stop_words_from_a_text_file(spark, tmp_path):
+    path = tmp_path / "stop.txt"
+    path.write_text(" padded\nword\n\nword\n", encoding="utf-8")
+    words = dictionaries.stop_words_of(dictionaries.read_stop_words_text(spark, str(path)))
+    assert {r.word for r in words.collect()} == {" padded", "word", ""}
