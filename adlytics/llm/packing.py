@@ -35,7 +35,7 @@ END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Ranks within a length are counted in this many parts, so no length is one task's work.
 RANK_PARTS = 64
-CACHED_WORDS = 1_500_000
+CACHED_WORDS = 500_000
 
 # These are no white space to the tokenizer, but str.split() would split at them.
 _CONTROL_SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -131,7 +131,7 @@ def tokenized_pieces(
         for batch in batches:
             column, names = batch.column("content"), batch.column(0)
             _, offsets = text_bytes(column)
-            for first, last in row_slices(offsets, 4 << 20):
+            for first, last in row_slices(offsets, 1 << 20):
                 rows: list[tuple[int, int, int, int, int]] = []
                 kept = []
                 texts = pc.fill_null(column.slice(first, last - first), "").to_pylist()
