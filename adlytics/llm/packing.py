@@ -116,6 +116,11 @@ def _tokenizer(path: str) -> WordTokenizer:
     return _tokenizers[path]
 
 
+def _release_tokenizers() -> None:
+    """Free what a reused worker process remembers from tokenizing."""
+    _tokenizers.clear()
+
+
 def tokenized_pieces(
     docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, id: str = "doc_id", text: str = "text", keep_ids: bool = False
 ) -> DataFrame:
@@ -259,6 +264,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, order: tuple[str, ...] = (
     names = pieces.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _release_tokenizers()
         for batch in batches:
             length, at, rank = (batch.column(c).to_numpy() for c in ("length", "_part", "_rank"))
             rank = rank - 1 + before[length, at]
