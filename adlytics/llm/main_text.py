@@ -4,13 +4,16 @@ A page is cut into blocks at its block-level tags. The first pass decides each
 block by its length, its share of linked characters and its density of stop
 words; short or doubtful blocks stay undecided. The second pass gives those the
 label of the nearest decided blocks. Elements that are page furniture by their
-tag, or by what their class or id says, never yield blocks.
+tag never yield blocks. Those that only their class, id or role calls furniture
+yield none either, unless they hold the main element or most of the page's text:
+names of layouts and topics use the same words.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -37,6 +40,10 @@ _FURNITURE_WORDS = frozenset(
     "notices pager pagination popup promo promoted promotion related replies respond share sharing sidebar signup "
     "social sponsor sponsored subscribe toolbar widget".split()
 )
+# Of these, the words for what readers write, which can be longer than the page's own text.
+_DISCUSSION_WORDS = frozenset("comment comments discussion disqus replies respond".split())
+# What follows these in a name tells of a layout or topic: with-sidebar, no-sidebar, category-social.
+_QUALIFIERS = frozenset("with without has no category tag".split())
 _BLOCK_TAGS = frozenset(
     "address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure "
     "footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td "
@@ -76,35 +83,110 @@ class _Block:
     text: str
     linked: float
     in_article: bool
+    named: int  # the innermost element around it that is named like furniture, or -1
 
 
-def _is_furniture(tag: str, attributes: str) -> bool:
-    if tag in _FURNITURE_TAGS:
-        return True
-    if tag in ("html", "body", "main") or "=" not in attributes:
+@dataclass
+class _Named:
+    """An element whose class, id or role names furniture."""
+
+    parent: int
+    discussion: bool
+    tag: str
+    level: int
+    in_article: int
+    holds_main: bool = False
+    weight: int = 0
+
+
+def _furniture_words(attributes: str) -> set[str]:
+    """The words in a class, id or role that name furniture."""
+    found: set[str] = set()
+    if "=" in attributes:
+        for groups in _HINTS.findall(attributes):
+            for name in "".join(groups).lower().split():
+                for word in _PART.findall(name):
+                    if word in _QUALIFIERS:
+                        break
+                    if word in _FURNITURE_WORDS:
+                        found.add(word)
+    return found
+
+
+def _first_pass(block: _Block, rules: BlockRules) -> bool | None:
+    """Whether a block is main text; None where its own features don't tell."""
+    if block.linked > rules.linked:
         return False
-    return any(
-        word in _FURNITURE_WORDS
-        for groups in _HINTS.findall(attributes)
-        for word in _PART.findall("".join(groups).lower())
-    )
+    if len(block.text) < rules.short:
+        return None
+    words = block.text.lower().split()
+    density = sum(w.strip(".,;:!?") in STOP_WORDS for w in words) / len(words)
+    if density >= rules.stop_words_high and len(block.text) >= rules.long:
+        return True
+    if density >= rules.stop_words_low:
+        return True if block.in_article else None
+    # Tables, lists and code have few stop words; within an article their surroundings decide.
+    return None if block.in_article else False
+
+
+def _outside_furniture(blocks: list[_Block], named: list[_Named], rules: BlockRules) -> list[_Block]:
+    """``blocks`` less those in elements that are furniture, as their names say."""
+    if not named:
+        return blocks
+    for element in named:
+        element.discussion |= element.parent >= 0 and named[element.parent].discussion
+    # The page's own text counts before what readers wrote, and accepted blocks before undecided ones of articles.
+    kinds: dict[tuple[bool, bool], list[_Block]] = {}
+    for block in blocks:
+        label = _first_pass(block, rules)
+        if label or (label is None and block.in_article):
+            kinds.setdefault((block.named >= 0 and named[block.named].discussion, label is None), []).append(block)
+    weighed = kinds[min(kinds)] if kinds else []
+    for block in weighed:
+        if block.named >= 0:
+            named[block.named].weight += len(block.text)
+    for element in reversed(named):
+        if element.parent >= 0:
+            named[element.parent].weight += element.weight
+            named[element.parent].holds_main |= element.holds_main
+    half = sum(len(block.text) for block in weighed) / 2
+    kept: list[bool] = []
+    for element in named:
+        kept.append((element.parent < 0 or kept[element.parent]) and (element.holds_main or element.weight > half))
+    return [block for block in blocks if block.named < 0 or kept[block.named]]
 
 
-def page_blocks(page: str) -> list[_Block]:
+def page_blocks(page: str, rules: BlockRules = BlockRules()) -> list[_Block]:
     """The blocks of a page outside its furniture, in page order."""
     blocks: list[_Block] = []
     parts: list[str] = []
     linked = anchors = in_article = 0
     skipped, depth = "", 0  # the furniture element being skipped, and how deep its own tag nests
+    inner: Counter[str] = Counter()  # the elements open within it
+    named: list[_Named] = []
+    around: list[int] = []  # those of ``named`` that are open
+    starts: dict[str, list[int]] = {}  # their places in ``around`` by tag
+    levels: Counter[str] = Counter()
+    loose = -1  # the place of an open-ended one
 
     def close() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            blocks.append(_Block(text, min(1.0, linked / len(text)), in_article > 0))
+            blocks.append(_Block(text, min(1.0, linked / len(text)), in_article > 0, around[-1] if around else -1))
         parts.clear()
         linked = 0
 
+    def leave(place: int) -> None:
+        """End the named element at ``place`` and those within it."""
+        nonlocal in_article, anchors, loose
+        close()
+        in_article, anchors = named[around[place]].in_article, 0
+        while len(around) > place:
+            starts[named[around.pop()].tag].pop()
+        if loose >= place:
+            loose = -1
+
     at = 0
     for token in _TOKEN.finditer(page):
         if not skipped and token.start() > at:
@@ -120,16 +202,44 @@ def page_blocks(page: str) -> list[_Block]:
         if skipped:
             if tag == skipped:
                 depth += -1 if ends else 1
-            if depth <= 0 or (skipped in _OPEN_ENDED_TAGS and tag in _BLOCK_TAGS and tag != skipped):
-                skipped = ""
-            elif skipped in _OPEN_ENDED_TAGS and tag == skipped and not ends:
-                skipped = ""  # a sibling, looked at below
-            if skipped or ends:
+            elif not ends:
+                inner[tag] += 1
+            elif inner[tag]:
+                inner[tag] -= 1
+            elif starts.get(tag) and levels[tag] <= named[around[starts[tag][-1]]].level:
+                depth = 0  # left open, and ended by the element around it
+            if depth > 0:
                 continue
-        if not ends and tag not in _VOID_TAGS and _is_furniture(tag, token[4]):
-            close()
-            skipped, depth = tag, 1
-        elif tag in _BLOCK_TAGS:
+            ended, skipped = skipped, ""
+            if ended == tag:
+                continue
+        if loose >= 0 and tag in _BLOCK_TAGS:
+            leave(loose)
+        if ends:
+            levels[tag] -= 1
+            if starts.get(tag) and levels[tag] < named[around[starts[tag][-1]]].level:
+                leave(starts[tag][-1])
+                continue
+        elif tag not in _VOID_TAGS:
+            if tag in _FURNITURE_TAGS:
+                close()
+                skipped, depth = tag, 1
+                inner.clear()
+                continue
+            levels[tag] += 1
+            words = set() if tag in ("html", "body", "main") else _furniture_words(token[4])
+            if tag == "article":
+                words &= _DISCUSSION_WORDS  # a reader's comment is often an article too
+            if words:
+                close()
+                starts.setdefault(tag, []).append(len(around))
+                if tag in _OPEN_ENDED_TAGS:
+                    loose = len(around)
+                named.append(_Named(around[-1] if around else -1, bool(words & _DISCUSSION_WORDS), tag, levels[tag], in_article))
+                around.append(len(named) - 1)
+            elif tag == "main" and around:
+                named[around[-1]].holds_main = True
+        if tag in _BLOCK_TAGS:
             close()
             anchors = 0
             if tag in _CONTENT_TAGS:
@@ -141,28 +251,12 @@ def page_blocks(page: str) -> list[_Block]:
     if not skipped:
         parts.append(page[at:])
     close()
-    return blocks
-
-
-def _first_pass(block: _Block, rules: BlockRules) -> bool | None:
-    """Whether a block is main text; None where its own features don't tell."""
-    if block.linked > rules.linked:
-        return False
-    if len(block.text) < rules.short:
-        return None
-    words = block.text.lower().split()
-    density = sum(w.strip(".,;:!?") in STOP_WORDS for w in words) / len(words)
-    if density >= rules.stop_words_high and len(block.text) >= rules.long:
-        return True
-    if density >= rules.stop_words_low:
-        return True if block.in_article else None
-    # Tables, lists and code have few stop words; within an article their surroundings decide.
-    return None if block.in_article else False
+    return _outside_furniture(blocks, named, rules)
 
 
 def main_text(page: str | None, rules: BlockRules = BlockRules()) -> str:
     """The main text, blocks joined by an empty line; empty where there is none."""
-    blocks = page_blocks(page or "")
+    blocks = page_blocks(page or "", rules)
     labels = [_first_pass(b, rules) for b in blocks]
     before: list[tuple[int, bool] | None] = []
     last = None

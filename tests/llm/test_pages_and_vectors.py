@@ -23,6 +23,20 @@ def test_main_text():
     assert main_text(f"<div>{STORY}</div><div><a>One</a> <a>Two</a></div>") == story
 
 
+def test_main_text_in_wrappers_named_like_furniture():
+    story = " ".join(STORY.split())
+    furniture = f'<div class="cookie-notice">{STORY}</div>'
+    comments = f'<ol id="comments"><li class="comment"><article class="comment-body"><p>{STORY * 5}</p></article></li></ol>'
+    for wrapper in ("div class='layout with-sidebar'", "div class='site no-sidebar'", "article class='post category-social'", "div id=social-page"):
+        name = wrapper.split()[0]
+        page = f"<body><{wrapper}><h1>News</h1><p>{STORY}</p><p>{STORY}</p>{furniture}{comments}</{name}><div class=ad>Buy</div></body>"
+        assert main_text(page) == f"News\n\n{story}\n\n{story}", wrapper
+    # Short pages, and a menu left open in a named element.
+    assert main_text("<div class='sidebar-right'><main><p>Short.</p></main></div>") == "Short."
+    assert main_text("<div class=ad>Buy this, it is the best there is.</div><article><p>Short.</article>") == "Short."
+    assert main_text(f"<div class=ad><nav>Menu<div>x</div></div><p>{STORY}</p>") == story
+
+
 def test_archives_round_trip(spark):
     long = "<p>ä</p>" * 200
     pages = [(1, "http://a/ b", long), (2, None, long), (3, "http://c", "short"), (4, "http://d", "short"), (5, "e", None), (None, "f", long)]
