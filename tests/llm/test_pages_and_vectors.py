@@ -83,3 +83,19 @@ def test_near_vectors(spark):
     assert all(found[i].n_links <= n for i, n in enumerate(links))
     assert all(found[i].n_links == 0 and found[i].kept for i in range(len(points), len(rows)))
     assert found[600].component_id == 0 and not found[600].kept
+
+
+def test_dense_groups_are_dealt_in_parts(spark):
+    rng = np.random.default_rng(9)
+    group = rng.standard_normal(64) + 0.1 * rng.standard_normal((5000, 64))
+    looser = rng.standard_normal(64) + 0.22 * rng.standard_normal((1000, 64))
+    points = np.concatenate([group, looser, rng.standard_normal((6000, 64))])
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    forest = near_vectors.Forest(unit[rng.permutation(len(unit))[:8192]], len(unit))
+    assert all(len(forest.leaves(unit, tree)[0]) < 3 * len(unit) for tree in range(near_vectors.TREES))
+
+    table = spark.createDataFrame(list(enumerate(points.tolist())), "vec_id long, embedding array<double>")
+    found = near_vectors.near_vectors(table).orderBy("vec_id").toPandas()
+    links = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    assert (found.n_links <= links).all() and found.n_links.sum() >= 0.99 * links.sum()
+    assert (found.n_links[:5000] == links[:5000]).all() and (found.component_id[:5000] == 0).all()
