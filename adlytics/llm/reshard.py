@@ -4,7 +4,8 @@ Documents with equal texts form a group that never spans shards. Groups are
 gathered by hash into blocks, and only block sizes reach the driver. A minimum
 cost flow from the old shard sizes to the new capacities says how many bytes go
 from which shard to which, blocks are chosen to carry them, and only files of
-shards that give or take anything are written anew.
+shards that give or take anything are written anew. Blocks too heavy for such
+transfers get their shards first.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ SHARDS = 8
 # More blocks make sizes more equal; the driver holds one row for each.
 BLOCKS = 4096
 SLOT_PARTS = 64
+# Blocks of more than this share of a fair shard are placed one by one, before the others.
+HEAVY = 1 / 16
 
 
 def cheapest_transfers(sizes: np.ndarray, capacities: np.ndarray, costs: np.ndarray | None = None) -> np.ndarray:
@@ -72,38 +75,70 @@ class Transfer:
     target: int
 
 
+def _level(filled: np.ndarray, rest: int) -> int:
+    """How full shards get when ``rest`` bytes even out those that hold ``filled`` already."""
+    lowest = np.sort(filled)
+    for count in range(len(lowest), 0, -1):
+        level = -(-(rest + int(lowest[:count].sum())) // count)
+        if level >= lowest[count - 1]:
+            break
+    return level
+
+
 def plan_transfers(blocks: list[tuple[int, int, int]], shards: int) -> list[Transfer]:
     """Which blocks ``(block, shard, bytes)`` move so that ``shards`` shards get nearly equal sizes.
 
     A block larger than a fair share keeps a shard for itself, and the others
-    share the rest.
+    share the rest. Nothing stays in shards from number ``shards`` on.
     """
     old = max([shards, *(s + 1 for _, s, _ in blocks)])
+    order = sorted(range(len(blocks)), key=lambda n: (-blocks[n][2], blocks[n][0]))
+    place = [shard for _, shard, _ in blocks]
     sizes = np.zeros(old, np.int64)
-    largest = np.zeros(old, np.int64)
     for _, shard, size in blocks:
         sizes[shard] += size
-        largest[shard] = max(largest[shard], size)
-    capacities = np.full(shards, -(-int(sizes.sum()) // shards), np.int64)
-    for _ in range(shards):
-        big = largest[:shards] > capacities
-        if not big.any() or big.all():
+    fair, left = int(sizes.sum()), shards
+    for n in order[: shards - 1]:
+        if blocks[n][2] * left <= fair:
             break
-        capacities = np.where(big, largest[:shards], 0)
-        rest = max(0, int(sizes.sum() - capacities.sum()))
-        capacities[~big] = -(-rest // int((~big).sum()))
+        fair, left = fair - blocks[n][2], left - 1
+    fair = -(-fair // left)
+
+    heavy = np.zeros(shards, np.int64)
+    light = []
+    for n in order:
+        _, shard, size = blocks[n]
+        if size <= HEAVY * fair:
+            light.append(n)
+            continue
+        sizes[shard] -= size
+        if shard >= shards or (heavy[shard] and heavy[shard] + size > fair):
+            # Of the shards with the most room, the one that has the least to give away for it.
+            place[n] = int(np.lexsort((sizes[:shards], heavy))[0])
+        heavy[place[n]] += size
+
+    capacities = np.maximum(0, _level(heavy, int(sizes.sum())) - heavy)
     moved = cheapest_transfers(sizes, capacities)
     np.fill_diagonal(moved, 0)
-    plan: list[Transfer] = []
-    for source in range(old):
-        wanted = moved[source].astype(np.int64)
-        for block, _, size in sorted((b for b in blocks if b[1] == source), key=lambda b: (-b[2], b[0])):
-            target = int(np.argmax(wanted))
-            # A block goes if that brings the transfer nearer to its size.
-            if wanted[target] > 0 and size <= 2 * wanted[target]:
-                plan.append(Transfer(block, source, target))
-                wanted[target] -= size
-    return plan
+    room = np.concatenate([capacities, np.zeros(old - shards, np.int64)]) - sizes
+
+    def move(n: int, target: int) -> None:
+        room[place[n]] += blocks[n][2]
+        room[target] -= blocks[n][2]
+        place[n] = target
+
+    for n in light:
+        _, source, size = blocks[n]
+        target = int(np.argmax(moved[source]))
+        # A block goes if that brings the transfer nearer to its size.
+        if moved[source, target] > 0 and size <= 2 * moved[source, target]:
+            moved[source, target] -= size
+            move(n, target)
+    for n in light:
+        size, target = blocks[n][2], int(np.argmax(room[:shards]))
+        if place[n] >= shards or size <= 2 * min(-room[place[n]], room[target]):
+            move(n, target)
+    return [Transfer(block, shard, target) for (block, shard, _), target in zip(blocks, place) if target != shard]
 
 
 def write_shards(rows: DataFrame, folder: str) -> None:

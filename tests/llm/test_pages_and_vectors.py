@@ -69,6 +69,20 @@ def test_blocks_even_out():
     assert reshard.plan_transfers([], 4) == []
 
 
+def test_heavy_blocks_and_removed_shards():
+    def shares(heavy, old, new):
+        small = (10_000 - sum(heavy)) // (old * 100)
+        blocks = [(n, 0, size) for n, size in enumerate(heavy)] + [(10 + n, n % old, small) for n in range(old * 100)]
+        shard = {b: s for b, s, _ in blocks} | {t.block: t.target for t in reshard.plan_transfers(blocks, new)}
+        return np.bincount([shard[b] for b, _, _ in blocks], weights=[n for _, _, n in blocks]) / sum(n for _, _, n in blocks)
+
+    assert shares([3000, 1000], 8, 8).max() <= 0.34
+    assert shares([1000, 1000], 8, 8).max() <= 0.13
+    assert len(shares([], 8, 7)) == 7 and shares([], 8, 7).max() <= 0.145
+    # A single large block in the shard that goes, and one in a shard that stays.
+    assert reshard.plan_transfers([(0, 7, 100), (1, 0, 100)], 7)[0].target in range(1, 7)
+
+
 def test_near_vectors(spark):
     rng = np.random.default_rng(8)
     base = rng.standard_normal((600, 24))
