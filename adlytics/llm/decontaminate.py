@@ -69,6 +69,39 @@ def _best_stretch(equal: Column) -> Column:
     return F.aggregate(equal, start, step)
 
 
+def _stretches(equal: Column, least: Column) -> Column:
+    """All stretches of ``equal`` with at least ``least`` matches.
+
+    A stretch ends where its differences outweigh its matches, or where no
+    shorter stretch than ``least`` could make up for those since its best end.
+    """
+    kind = "array<struct<first:int,end:int,matched:int>>"
+    start = F.struct(*(F.lit(0).alias(n) for n in ("at", "score", "since", "hits", "best", "end", "matched")), F.array().cast(kind).alias("found"))
+
+    def found(s: Column) -> Column:
+        last = F.array(F.struct(s["since"].alias("first"), s["end"].alias("end"), s["matched"].alias("matched")))
+        return F.when(s["matched"] >= least, F.concat(s["found"], last)).otherwise(s["found"])
+
+    def step(s: Column, same: Column) -> Column:
+        fresh = (s["score"] <= 0) | (s["best"] - s["score"] >= least)
+        score = F.when(fresh, 0).otherwise(s["score"]) + F.when(same, 1).otherwise(-MATCHES_PER_DIFFERENCE)
+        hits = F.when(fresh, 0).otherwise(s["hits"]) + same.cast("int")
+        best = F.when(fresh, 0).otherwise(s["best"])
+        better = score > best
+        return F.struct(
+            (s["at"] + 1).alias("at"),
+            score.alias("score"),
+            F.when(fresh, s["at"]).otherwise(s["since"]).alias("since"),
+            hits.alias("hits"),
+            F.when(better, score).otherwise(best).alias("best"),
+            F.when(better, s["at"] + 1).otherwise(s["end"]).alias("end"),
+            F.when(better, hits).when(fresh, 0).otherwise(s["matched"]).alias("matched"),
+            F.when(fresh, found(s)).otherwise(s["found"]).alias("found"),
+        )
+
+    return F.aggregate(equal, start, step, found)
+
+
 def contaminated_passages(
     docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text: str = "text", item: str = "item_id", item_text: str = "text"
 ) -> DataFrame:
@@ -98,15 +131,21 @@ def contaminated_passages(
         F.slice("found", begin + 1, overlap), F.slice("hashes", begin - F.col("shift") + 1, overlap), lambda a, b: a == b
     )
     least = F.least(F.lit(LEAST_WORDS), F.ceil(F.size("hashes") * 0.8))
+    compared = matched.select("id", "item", begin.alias("begin"), least.alias("least"), equal.alias("equal"))
+    compared = compared.select("id", "item", "begin", "least", _best_stretch(F.col("equal")).alias("best"), _stretches(F.col("equal"), F.col("least")).alias("all"))
+    # The best stretch may span several others; those are parts of it, all else lies outside.
+    best = F.struct(F.col("best.first").alias("first"), F.col("best.end").alias("end"), F.col("best.matched").alias("matched"))
+    whole = F.col("best.matched") >= F.col("least")
+    others = F.filter("all", lambda s: ~whole | (s["end"] <= F.col("best.first")) | (s["first"] >= F.col("best.end")))
+    passages = F.when(whole, F.concat(F.array(best), others)).otherwise(others)
     return (
-        matched.select("id", "item", begin.alias("begin"), least.alias("least"), _best_stretch(equal).alias("best"))
-        .where("best.matched >= least")
+        compared.select("id", "item", "begin", F.explode(passages).alias("passage"))
         .select(
             F.col("id").alias(id),
             F.col("item").alias(item),
-            (F.col("begin") + F.col("best.first")).alias("first_word"),
-            (F.col("begin") + F.col("best.end")).alias("end_word"),
-            F.col("best.matched").alias("matched"),
+            (F.col("begin") + F.col("passage.first")).alias("first_word"),
+            (F.col("begin") + F.col("passage.end")).alias("end_word"),
+            F.col("passage.matched").alias("matched"),
         )
         .distinct()
     )

@@ -163,6 +163,23 @@ def test_benchmark_passages(spark, documents):
     assert {r.doc_id for r in decontaminate.without_benchmark(docs, benchmark).collect()} == {2, 3, 4, 5}
 
 
+def test_every_benchmark_passage_is_found(spark, documents):
+    item = [f"q{i}" for i in range(60)]
+    other = [f"n{i}" for i in range(60)]
+    texts = [
+        item[:20] + other[20:40] + item[40:],
+        # Too few differences to use up the longer passage's matches.
+        item[:30] + other[30:36] + item[36:],
+        # One passage with some words replaced.
+        item[:25] + other[25:27] + item[27:],
+    ]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = decontaminate.contaminated_passages(documents([" ".join(t) for t in texts]), benchmark).collect()
+    assert sorted((r.doc_id, r.first_word, r.end_word, r.matched) for r in found) == [
+        (0, 0, 20, 20), (0, 40, 60, 20), (1, 0, 30, 30), (1, 36, 60, 24), (2, 0, 60, 58),
+    ]
+
+
 def test_toxicity(spark, documents):
     rng = random.Random(7)
     # Made-up rude words stand for real ones.
