@@ -9,7 +9,7 @@ two similar sets must agree in a segment: fully where sets are large, or up to
 one shingle (two for the smallest) where they are small and whole segments
 would often be empty. Each set is indexed by the hashes of its segments' subsets
 and, for small sets, of those less one shingle. Which form a band uses, and how
-many segments, follows from what it costs in index rows.
+many segments, is fixed by the sizes of its sets.
 
 Segments without content say nothing, so a set leaves them out as long as more
 segments remain than similar sets can differ in; only sets with too few
