@@ -3,7 +3,7 @@
 import pytest
 
 from adlytics.plans import dictionaries, identity, ingest, profiles, reports, tags
-from conftest import assert_same_rows, data_dir, duck
+from tablerows import assert_same_rows, data_dir, duck
 
 CASES = {
     "location_report": (reports.location_report, reports.LOCATION_REPORT_SQL),

@@ -9,7 +9,7 @@ from adlytics.plans import geo, ingest, poi, tags
 from bruteforce import (
     blank, business_areas, geohash, in_box, java_double, java_int, java_split, parse, poi_objects, reply_ok,
 )
-from conftest import data_dir
+from tablerows import data_dir
 from adlytics.layout import LOG_FIELDS, numeric_fields
 
 FOLDERS = ["sf0.001", "odd"]
@@ -155,7 +155,7 @@ def _primary(row):
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_user_profiles_with_area_tags(spark, data_root, folder):
     from adlytics.plans import profiles
-    from conftest import duck
+    from tablerows import duck
 
     d = data_dir(data_root, folder)
     cells, cache = _cells(d), _cache(d)

@@ -41,7 +41,7 @@ def test_bad_numbers_become_zero_and_are_audited(spark):
 def test_end_to_end_report_equals_report_over_ingested_rows(spark, data_root):
     from adlytics.plans import ingest
     from adlytics.plans.reports import location_report_of
-    from conftest import assert_same_rows, data_dir
+    from tablerows import assert_same_rows, data_dir
 
     for folder in ("odd", "sf0.01"):
         d = data_dir(data_root, folder)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from adlytics.plans import identity, profiles, reports
 from adlytics.sources.tables import read_log, read_table
-from conftest import assert_same_rows, data_dir
+from tablerows import assert_same_rows, data_dir
 
 
 @pytest.mark.parametrize("parts", [1, 3, 17])

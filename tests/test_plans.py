@@ -1,7 +1,7 @@
 """Physical plan properties: pruned scans, pushed filters, few shuffles, no Python in the hot path."""
 
 from adlytics.plans import identity, profiles, reports, tags
-from conftest import data_dir
+from tablerows import data_dir
 
 
 def _plan(df) -> str:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from adlytics.plans import dictionaries, profiles
 from adlytics.sources.tables import read_table
-from conftest import data_dir
+from tablerows import data_dir
 
 
 def test_store_upsert_replaces_only_profile_users_for_the_day(spark, data_root):

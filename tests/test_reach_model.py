@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from adlytics.operators.ids import with_ids
 from adlytics.plans import model, reach
 from adlytics.sources.tables import read_log
-from conftest import data_dir
+from tablerows import data_dir
 from logrows import make_log
 
 

@@ -9,7 +9,7 @@ from adlytics.sinks import read_versioned
 from adlytics.sources.tables import read_log
 from adlytics.streaming import log_stream
 from adlytics.streaming import reports as sreports
-from conftest import assert_same_rows, data_dir
+from tablerows import assert_same_rows, data_dir
 
 
 def _land(spark, df, folder):
