@@ -16,109 +16,24 @@ of that length.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from adlytics.llm.tables import stored
 from adlytics.llm.texts import row_slices, text_bytes
+from adlytics.llm.word_tokenizer import release_tokenizers, word_tokenizer
 from adlytics.sources.tables import read_table
 
 CAPACITY = 4096
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
-# Ranks within a length are counted in this many parts, so no length is one task's work.
-RANK_PARTS = 64
-CACHED_WORDS = 1_500_000
-
-# These are no white space to the tokenizer, but str.split() would split at them.
-_CONTROL_SEPARATORS = re.compile("[\x1c-\x1f]")
-
-
-class WordTokenizer:
-    """Token ids of whole texts by a tokenizer that never joins words.
-
-    Each distinct word between white space is tokenized once and remembered.
-    """
-
-    def __init__(self, path: str) -> None:
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.starts, self.lengths = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64)
-        self.ids, self.used = np.zeros(1 << 18, np.uint16), 0
-
-    def _word_ids(self, words: list[str]) -> Iterator[tuple[str, list[int]]]:
-        tokenize, others = self.tokenizer.model.tokenize, []
-        for word in words:
-            stem = word.rstrip(".,")
-            # ASCII letters need no normalizing but lower case, and are one unit of the tokenizer's.
-            if stem.isascii() and stem.isalpha():
-                ids = [t.id for t in tokenize(stem.lower())]
-                yield word, ids + [t.id for t in tokenize(word[len(stem) :])] if len(stem) < len(word) else ids
-            else:
-                others.append(word)
-        for first in range(0, len(others), 10_000):
-            part = others[first : first + 10_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                yield word, found.ids
-
-    def _learn(self, words: set[str]) -> None:
-        for word, ids in self._word_ids(list(words)):
-            at = len(self.known)
-            if at == len(self.starts):
-                self.starts, self.lengths = np.resize(self.starts, 2 * at), np.resize(self.lengths, 2 * at)
-            while self.used + len(ids) > len(self.ids):
-                self.ids = np.resize(self.ids, 2 * len(self.ids))
-            self.ids[self.used : self.used + len(ids)] = ids
-            self.starts[at], self.lengths[at] = self.used, len(ids)
-            self.used += len(ids)
-            self.known[word] = at
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        split = [text.split() for text in texts]
-        words = [word for row in split for word in row]
-        new = set(words).difference(self.known)
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self._forget()
-            new = set(words)
-        self._learn(new)
-        at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-        lengths = self.lengths[at]
-        ends = np.cumsum(lengths)
-        total = int(ends[-1]) if len(ends) else 0
-        ids = self.ids[np.repeat(self.starts[at] - (ends - lengths), lengths) + np.arange(total)]
-        bounds = np.concatenate([[0], ends])[np.cumsum([0, *map(len, split)])]
-        out = [ids[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
-        for i, text in enumerate(texts):
-            if _CONTROL_SEPARATORS.search(text):
-                out[i] = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint16)
-        return out
-
-
-_tokenizers: dict[str, WordTokenizer] = {}
-
-
-def _tokenizer(path: str) -> WordTokenizer:
-    """One tokenizer, with what it remembers, per worker process."""
-    if path not in _tokenizers:
-        _tokenizers[path] = WordTokenizer(path)
-    return _tokenizers[path]
-
-
-def _release_tokenizers() -> None:
-    """Free what a reused worker process remembers from tokenizing."""
-    _tokenizers.clear()
+# Ranks within a length are counted in parts of about so many pieces, so no length is one task's work.
+RANKED_TOGETHER = 100_000
 
 
 def tokenized_pieces(
@@ -132,16 +47,16 @@ def tokenized_pieces(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _tokenizer(tokenizer)
+        encoder = word_tokenizer(tokenizer)
         for batch in batches:
-            column, names = batch.column("content"), batch.column(0)
-            _, offsets = text_bytes(column)
-            for first, last in row_slices(offsets, 4 << 20):
+            names = batch.column(0)
+            data, offsets = text_bytes(batch.column("content"))
+            for first, last in row_slices(offsets, 1 << 20):
+                found, bounds = encoder.encode(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
                 rows: list[tuple[int, int, int, int, int]] = []
                 kept = []
-                texts = pc.fill_null(column.slice(first, last - first), "").to_pylist()
-                for at, found in enumerate(encoder.encode(texts), first):
-                    ids = np.append(found.astype("<u4"), np.uint32(END_ID))
+                for at, (begin, end) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist()), first):
+                    ids = np.append(found[begin:end].astype("<u4"), np.uint32(END_ID))
                     for piece, start in enumerate(range(0, len(ids), capacity)):
                         part = ids[start : start + capacity]
                         rows.append((at, piece, start, len(part), zlib.crc32(part)))
@@ -150,7 +65,7 @@ def tokenized_pieces(
                 at, piece, start, length, crc = (np.array(c, np.int64) for c in zip(*rows))
                 columns = [names.take(pa.array(at)), pa.array(piece.astype(np.int32)), *map(pa.array, (start, length, crc))]
                 if keep_ids:
-                    columns.append(pa.array(kept, pa.list_(pa.int32())))
+                    columns.append(pa.ListArray.from_arrays(np.append(0, np.cumsum(length)).astype(np.int32), np.concatenate(kept).astype(np.int32)))
                 yield pa.RecordBatch.from_arrays(columns, names=fields)
 
     fields = ["id", "piece", "start", "length", "ids_crc32"] + ["ids"] * keep_ids
@@ -234,40 +149,45 @@ def plan_sequences(counts: np.ndarray, capacity: int) -> list[tuple[tuple[int, .
     return plan
 
 
-def pack(pieces: DataFrame, capacity: int = CAPACITY, order: tuple[str, ...] = ("doc_id", "piece")) -> DataFrame:
-    """``pieces`` with ``sequence_id`` and ``offset``: their places in as few sequences as can be.
-
-    ``pieces`` needs a ``length`` from 1 to ``capacity``. It must be stored
-    rather than recomputed, as ranks have to stay the same. An empty table
-    gives an empty result.
-    """
-    part = F.pmod(F.xxhash64(*order), F.lit(RANK_PARTS)).cast("int")
-    parted = pieces.withColumn("_part", part)
-    counted = parted.groupBy("length", "_part").count().collect()
-    table = np.zeros((capacity + 1, RANK_PARTS), np.int64)
-    for length, at, n in counted:
-        table[length, at] = n
-    before = np.cumsum(table, axis=1) - table
-
-    # For each length, runs of ranks and the sequences and offset that they go to.
+def _places(plan: list[tuple[tuple[int, ...], int]], capacity: int) -> dict[int, np.ndarray]:
+    """For each length, runs of ranks with the first sequence and the offset that they go to."""
     runs: dict[int, list[tuple[int, int, int]]] = {}
     taken = np.zeros(capacity + 1, np.int64)
     sequence = 0
-    for lengths, times in plan_sequences(table.sum(axis=1), capacity):
+    for lengths, times in plan:
         offset = 0
         for n in lengths:
             runs.setdefault(n, []).append((int(taken[n]), sequence, offset))
             taken[n] += times
             offset += n
         sequence += times
-    places = {n: np.array(r, np.int64).T for n, r in runs.items()}
-    names = pieces.columns
+    return {n: np.array(r, np.int64).T for n, r in runs.items()}
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _release_tokenizers()
+
+def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+    """``pieces`` with ``sequence_id`` and ``offset``: their places in as few sequences as can be.
+
+    ``pieces`` needs a ``length`` from 1 to ``capacity``; other columns, repeated
+    rows and nulls in them are kept as they are. It is stored once with a number
+    per row, and only those numbers and the lengths are ranked. An empty table
+    gives an empty result.
+    """
+    row = "row"
+    while row in pieces.columns:
+        row += "_"
+    numbered = stored(pieces.withColumn(row, F.monotonically_increasing_id()), "packing")
+    parts = 1 + numbered.count() // RANKED_TOGETHER
+    lengths = numbered.select(F.col(row).alias("row"), "length", F.pmod(F.xxhash64(row), F.lit(parts)).alias("part"))
+    counted = stored(lengths.groupBy("length", "part").agg(F.count("row").alias("n")), "packing-lengths")
+    counts = np.zeros(capacity + 1, np.int64)
+    for length, n in counted.groupBy("length").agg(F.sum("n")).collect():
+        counts[length] = n
+    places = _places(plan_sequences(counts, capacity), capacity)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_tokenizers()
         for batch in batches:
-            length, at, rank = (batch.column(c).to_numpy() for c in ("length", "_part", "_rank"))
-            rank = rank - 1 + before[length, at]
+            length, rank = (batch.column(c).to_numpy() for c in ("length", "rank"))
             number, offset = np.empty(len(rank), np.int64), np.empty(len(rank), np.int64)
             by_length = np.argsort(length, kind="stable")
             groups, firsts = np.unique(length[by_length], return_index=True)
@@ -276,12 +196,14 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, order: tuple[str, ...] = (
                 hit = np.searchsorted(begin, rank[rows], side="right") - 1
                 number[rows] = first[hit] + rank[rows] - begin[hit]
                 offset[rows] = where[hit]
-            kept = [batch.column(c) for c in names]
-            yield pa.RecordBatch.from_arrays([*kept, pa.array(number), pa.array(offset)], names=[*names, "sequence_id", "offset"])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(number), pa.array(offset)], names=[row, "sequence_id", "offset"])
 
-    ranked = parted.withColumn("_rank", F.row_number().over(Window.partitionBy("length", "_part").orderBy(*order)))
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return ranked.mapInArrow(run, f"{fields}, sequence_id long, offset long")
+    before = F.sum("n").over(Window.partitionBy("length").orderBy("part")) - F.col("n")
+    ranked = lengths.withColumn("rank", F.row_number().over(Window.partitionBy("length", "part").orderBy("row")))
+    ranked = ranked.join(counted.select("length", "part", before.alias("before")), ["length", "part"])
+    ranked = ranked.select("row", "length", (F.col("rank") - 1 + F.col("before")).alias("rank"))
+    placed = ranked.mapInArrow(place, f"{row} long, sequence_id long, offset long")
+    return numbered.join(placed, row).drop(row)
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -290,4 +212,4 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     ``tokenizer_dir`` holds the tokenizer file; it defaults to ``TOKENIZER_DIR``.
     """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return pack(stored(tokenized_pieces(read_table(spark, data_dir, "documents"), path), "packing"))
+    return pack(tokenized_pieces(read_table(spark, data_dir, "documents"), path))

@@ -357,13 +357,15 @@ def without_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", len
     A character goes only if all its bytes do. Documents of which nothing but
     white space remains go; those that were so from the start stay.
     """
-    found = repeated_spans(docs, id, text, length).toDF("_id", "_runs")
+    found = repeated_spans(docs, id, text, length).toDF("id", "runs")
     at, names = docs.columns.index(text), docs.columns
+    # Numbered names can't clash with those of the found spans.
+    numbered = docs.toDF(*(f"column{n}" for n in range(len(names))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, keep = batch.column(at).to_pylist(), []
-            for i, runs in enumerate(batch.column("_runs").to_pylist()):
+            for i, runs in enumerate(batch.column("runs").to_pylist()):
                 if runs:
                     data, parts, last = (texts[i] or "").encode(), [], 0
                     for start, end in covered(runs, length):
@@ -379,7 +381,7 @@ def without_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", len
             columns[at] = pa.array(texts, batch.column(at).type)
             yield pa.RecordBatch.from_arrays(columns, names=names).filter(pa.array(keep, pa.bool_()))
 
-    joined = docs.join(found, docs[id].cast("long") == found["_id"], "left").drop("_id")
+    joined = numbered.join(found, numbered[f"column{names.index(id)}"].cast("long") == found["id"], "left").drop("id")
     return joined.mapInArrow(run, docs.schema)
 
 

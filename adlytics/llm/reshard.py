@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql.types import StructType
 
 from adlytics.llm.tables import stored
 from adlytics.session import run_folder
@@ -146,13 +147,16 @@ def write_shards(rows: DataFrame, folder: str) -> None:
     rows.write.partitionBy("shard").parquet(folder)
 
 
-def reshard(spark: SparkSession, folder: str, shards: int, size: str = "size", block: str = "block") -> tuple[DataFrame, list[Transfer]]:
+def reshard(
+    spark: SparkSession, folder: str, schema: StructType, shards: int, size: str = "size", block: str = "block"
+) -> tuple[DataFrame, list[Transfer]]:
     """Even out the shards in ``folder``; returns the new table and the blocks that moved.
 
     Shards that neither give nor take a block keep their files; the others are
-    written to a new folder.
+    written to a new folder. Columns other than ``size``, ``block`` and ``shard``
+    may hold nulls and repeated values. A folder without rows gives no rows.
     """
-    rows = spark.read.parquet(folder)
+    rows = spark.read.schema(schema).parquet(folder)
     sums = rows.groupBy(block, "shard").agg(F.sum(size).alias("bytes")).collect()
     plan = plan_transfers([(r[0], r[1], r[2]) for r in sums], shards)
     if not plan:
@@ -180,8 +184,9 @@ def evenly_sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # Blocks are numbered across shards, so a group has one block.
     folder = run_folder(spark, "shards")
-    write_shards(rows.withColumn("block", F.col("block") * SHARDS + F.col("shard")), folder)
-    found, _ = reshard(spark, folder, SHARDS)
+    rows = rows.withColumn("block", F.col("block") * SHARDS + F.col("shard"))
+    write_shards(rows, folder)
+    found, _ = reshard(spark, folder, rows.schema, SHARDS)
     part = F.pmod(F.xxhash64("doc_id"), F.lit(SLOT_PARTS)).cast("int")
     digests = stored(found.select("doc_id", "size", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), "shard", part.alias("part")), "sharded")
     before = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)

@@ -86,8 +86,8 @@ class SpanHashes:
 
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+LOWER_CASE = np.arange(256, dtype=np.uint8)
+LOWER_CASE[65:91] += 32
 
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -106,7 +106,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     ends = inside.copy()
     ends[:-1] &= ~inside[1:] | edge[1:-1]
     first = np.flatnonzero(starts)
-    hashes = SpanHashes(data, _LOWER).of(first, np.flatnonzero(ends) + 1)
+    hashes = SpanHashes(data, LOWER_CASE).of(first, np.flatnonzero(ends) + 1)
     return hashes, np.searchsorted(first, offsets)
 
 

@@ -7,9 +7,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from adlytics.llm import decontaminate, jaccard_join, language, packing, repeats, toxicity
+from adlytics.llm import decontaminate, jaccard_join, language, packing, repeats, toxicity, word_tokenizer
+from adlytics.llm.hash_index import HashIndex
+from adlytics.llm.texts import text_bytes
 
 
 def prose(rng, words, vocabulary=400):
@@ -76,7 +80,10 @@ def test_repeated_passages(documents, monkeypatch, most_runs):
     for i, (removed, spans, _) in expected_removal(texts, 200).items():
         got = found.get(i, [])
         assert (sum(b - a for a, b in got), len(got)) == (removed, spans), i
-    kept = {r.doc_id: r.text for r in repeats.without_repeats(docs).collect()}
+    clashing = docs.withColumns({"id": F.lit(1), "runs": F.lit("r"), "_id": F.lit(2)})
+    rows = repeats.without_repeats(clashing).collect()
+    assert {(r.id, r.runs, r._id) for r in rows} == {(1, "r", 2)}
+    kept = {r.doc_id: r.text for r in rows}
     assert kept[len(texts) - 1] == texts[-1] and 0 in kept and len(texts) - 2 not in kept
 
 
@@ -118,8 +125,10 @@ def test_tokens_and_places(documents):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
     texts = [*ODD, "It's 12,5 € – don't!\x1cnext\xa0word", "Größe. ÉTÉ, naïve... <|endoftext|> x", prose(random.Random(5), 3000)]
-    pieces = packing.stored(packing.tokenized_pieces(documents(texts), path, capacity=256), "test-pieces")
-    rows = packing.pack(pieces, 256).collect()
+    pieces = packing.tokenized_pieces(documents(texts), path, capacity=256)
+    # The added columns have names that packing uses itself.
+    rows = packing.pack(pieces.withColumns({"row": F.lit(7), "part": F.lit("x")}), 256).collect()
+    assert {(r.row, r.part) for r in rows} == {(7, "x")}
     tokenizer = Tokenizer.from_file(path)
     for i, text in enumerate(texts):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
@@ -133,6 +142,33 @@ def test_tokens_and_places(documents):
     assert max(ends.values()) <= 256
 
 
+def test_tokens_of_odd_characters():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
+    letters = "aBcé ÀßÿµªºŉİıΩσςά'’\"“.,<|>!-12½²ⅷ中かが가\u0338\u0301\u00ad\u200b\xa0\u3000 \x1c\x85\x0b\n\t  strevmld÷×ﬁ😀\x00"
+    rng = random.Random(11)
+    texts = ["".join(rng.choices(letters, k=rng.randrange(25))) for _ in range(20_000)]
+    texts += ["a<|endoftext|>b", "<|STARTOFTEXT|>", "x" * 300 + " y", "don't 'street"]
+    encoder = word_tokenizer.WordTokenizer(path)
+    data, offsets = text_bytes(pa.array(texts))
+    ids, bounds = encoder.encode(data, offsets)
+    wanted = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    for text, first, last, whole in zip(texts, bounds[:-1], bounds[1:], wanted):
+        assert ids[first:last].tolist() == whole.ids, text
+
+
+def test_hash_index_grows():
+    rng = np.random.default_rng(12)
+    hashes = np.unique(rng.integers(0, 2**63, 50_000).astype(np.uint64))
+    rng.shuffle(hashes)
+    index = HashIndex(10)
+    for part in np.array_split(hashes, 7):
+        assert (index.find(part) == -1).all()
+        index.add(part)
+    assert index.find(hashes).tolist() == list(range(len(hashes)))
+
+
 def test_language(spark, documents):
     samples = {
         "en": "the cat and the dog were in the house with all of their friends that morning",
