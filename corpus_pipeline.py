@@ -42,7 +42,7 @@ def no_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and pack them into sequences, token ids included."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return pack(stored(tokenized_pieces(docs, path, keep_ids=True), "packing"))
+    return pack(tokenized_pieces(docs, path, keep_ids=True))
 
 
 STAGES = [
