@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from adlytics.session import run_folder
 
@@ -11,6 +14,17 @@ BATCH_BYTES = 8 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
+@contextmanager
+def long_rows(spark: SparkSession) -> Iterator[None]:
+    """While a job over long texts is run: batches for Python workers are bounded in bytes."""
+    before = spark.conf.get(_BATCH_SETTING)
+    spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_SETTING, before)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to a new shared folder and read it back.
 
@@ -19,10 +33,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     folder = run_folder(spark, name)
-    before = spark.conf.get(_BATCH_SETTING)
-    spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
-    try:
+    with long_rows(spark):
         df.write.parquet(folder)
-    finally:
-        spark.conf.set(_BATCH_SETTING, before)
     return spark.read.schema(df.schema).parquet(folder)
+
+
+def file_system(path: str):
+    """``(PyArrow file system, path)``, for workers that read or write files of their own format."""
+    from pyarrow.fs import FileSystem
+
+    if path.startswith("file:/") and not path.startswith("file://"):
+        path = "file://" + path[len("file:") :]
+    return FileSystem.from_uri(path)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, Filter, In, InputPartition
 from pyspark.sql.types import StructType
 
-from adlytics.llm.tables import stored
+from adlytics.llm.tables import file_system, stored
 from adlytics.session import run_folder
 from adlytics.sources.tables import read_table
 
@@ -72,14 +72,6 @@ def write_archives(pages: DataFrame, folder: str, id: str = "page_id", url: str
     rows.select(record.alias("value")).write.option("lineSep", _END * 2).option("compression", "gzip").text(folder)
 
 
-def _file_system(path: str):
-    from pyarrow.fs import FileSystem
-
-    if path.startswith("file:/") and not path.startswith("file://"):
-        path = "file://" + path[len("file:") :]
-    return FileSystem.from_uri(path)
-
-
 class _Files(InputPartition):
     def __init__(self, paths: list[str]) -> None:
         self.paths = paths
@@ -103,7 +95,7 @@ class WarcReader(DataSourceReader):
     def partitions(self) -> list[InputPartition]:
         from pyarrow.fs import FileSelector
 
-        system, root = _file_system(self.path)
+        system, root = file_system(self.path)
         found = system.get_file_info(FileSelector(root, recursive=True))
         files = sorted((f for f in found if f.is_file and f.base_name[0] not in "._"), key=lambda f: (-f.size, f.path))
         tasks: list[list[str]] = []
@@ -117,7 +109,7 @@ class WarcReader(DataSourceReader):
         return [_Files(paths) for paths in tasks] or [_Files([])]
 
     def read(self, partition: _Files) -> Iterator[pa.RecordBatch]:
-        system, _ = _file_system(self.path)
+        system, _ = file_system(self.path)
         rows, size = [], 0
         for path in partition.paths:
             with system.open_input_stream(path, compression="gzip" if path.endswith(".gz") else None) as stream:
