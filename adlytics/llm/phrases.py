@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from adlytics.llm.hash_index import HashIndex
@@ -31,7 +31,9 @@ MOST_WORDS = 3
 COVERED_PERCENT = 50
 PER_LANGUAGE = 2000
 # 16 MB, and about 100 MB for a trie.
-FILTER_BITS, TRIE_PHRASES = 27, 4_000_000
+FILTER_BITS, TRIE_PHRASES = 27, 1_000_000
+# Counts travel in arrays of so many phrases, and arrays of so many tasks are added up at a time.
+COUNT_BLOCK, ADDED_TOGETHER = 1 << 14, 128
 SLICE_BYTES = 1 << 21
 # Longer words get a hash that is safe for any pattern in them.
 _LONG_WORD = 256
@@ -256,6 +258,15 @@ class PhraseTrie:
             counts += np.bincount(found[found >= 0], minlength=len(counts))
 
 
+_COUNTS = ["block", "part", "counts"]
+
+
+def _added(group: pa.Table) -> pa.Table:
+    """The sum of some tasks' counts of one block of phrases."""
+    total = sum(np.frombuffer(counts.as_py(), np.int64) for counts in group["counts"])
+    return pa.table([[group["block"][0].as_py()], [group["part"][0].as_py() // ADDED_TOGETHER], [total.tobytes()]], names=_COUNTS)
+
+
 def _count_phrases(rows: DataFrame, candidates: DataFrame, most_words: int) -> DataFrame:
     """``(number, n)``: occurrences of the numbered ``candidates``, by one trie per ``TRIE_PHRASES`` of them."""
     spark, keys = rows.sparkSession, _keys(most_words)
@@ -271,11 +282,22 @@ def _count_phrases(rows: DataFrame, candidates: DataFrame, most_words: int) -> D
             counts = np.zeros(len(numbers), np.int64)
             for _, words in _words(batches):
                 trie.count(words, most_words, counts)
-            seen = np.flatnonzero(counts)
-            yield pa.RecordBatch.from_arrays([pa.array(numbers[seen]), pa.array(counts[seen])], names=["number", "n"])
-
-        counted = rows.mapInArrow(run, "number long, n long").groupBy("number").agg(F.sum("n").alias("n"))
-        found.append(stored(counted, "phrase-counts"))
+            blocks = [counts[at : at + COUNT_BLOCK].tobytes() for at in range(0, len(counts), COUNT_BLOCK)]
+            part = np.full(len(blocks), TaskContext.get().partitionId())
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(blocks))), pa.array(part), pa.array(blocks, pa.binary())], names=_COUNTS)
+
+        def unpack(batches: Iterator[pa.RecordBatch], sent: Broadcast = sent) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for block, counts in zip(batch.column("block").to_pylist(), batch.column("counts").to_pylist()):
+                    n = np.frombuffer(counts, np.int64)
+                    numbers = sent.value[1][block * COUNT_BLOCK :][: len(n)]
+                    yield pa.RecordBatch.from_arrays([pa.array(numbers), pa.array(n)], names=["number", "n"])
+
+        counted = rows.mapInArrow(run, "block long, part long, counts binary")
+        # Three rounds are enough for two million tasks.
+        for _ in range(3):
+            counted = counted.groupBy("block", F.expr(f"part div {ADDED_TOGETHER}")).applyInArrow(_added, "block long, part long, counts binary")
+        found.append(stored(counted.mapInArrow(unpack, "number long, n long"), "phrase-counts"))
         sent.destroy()
     whole = found[0]
     for part in found[1:]:
