@@ -62,15 +62,13 @@ def resolve_missed(lookup: DataFrame, replies: DataFrame) -> DataFrame:
 
     Replies are matched on the exact request texts. Among several fetches of
     the same coordinates the latest ``fetched_at`` wins, then the largest
-    ``reply_id``. Only the chosen reply's body is parsed.
+    ``reply_id``, then the largest ``source`` where replies of several exports
+    have that column. Only the chosen reply's body is parsed.
     """
     missed = missed_requests(lookup)
-    matched = replies.select("reply_id", "req_long", "req_lat", "fetched_at", "body").join(
-        missed, ["req_long", "req_lat"], "inner"
-    )
-    chosen = matched.groupBy("geohash").agg(
-        F.max_by(F.col("body"), F.struct(F.col("fetched_at"), F.col("reply_id"))).alias("body")
-    )
+    order = [c for c in ("fetched_at", "reply_id", "source") if c in replies.columns]
+    matched = replies.select(*order, "req_long", "req_lat", "body").join(missed, ["req_long", "req_lat"], "inner")
+    chosen = matched.groupBy("geohash").agg(F.max_by(F.col("body"), F.struct(*order)).alias("body"))
     v = G.parse_body(F.col("body"))
     return (
         chosen.select("geohash", v.alias("v"))

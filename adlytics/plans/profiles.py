@@ -46,16 +46,17 @@ def counted_records(
     with_geo: bool,
     custom: Sequence[Column] = (),
     custom_inputs: Sequence[str] = (),
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """``(user_id, kind, key, weight)``: tag records counted per primary id."""
-    inputs = TAG_INPUTS + (["long", "lat"] if with_geo else []) + [c for c in custom_inputs if c not in TAG_INPUTS]
+    """``(by..., user_id, kind, key, weight)``: tag records counted per primary id, apart for each value of ``by``."""
+    inputs = TAG_INPUTS + (["long", "lat"] if with_geo else []) + [c for c in [*custom_inputs, *by] if c not in TAG_INPUTS]
     rows = with_ids(log, extra=inputs)
     if with_geo:
         rows = tg.with_located_cell(tg.coordinates(rows))
     return (
-        rows.select("user_id", F.inline(tg.tag_records(with_geo, custom)))
+        rows.select(*by, "user_id", F.inline(tg.tag_records(with_geo, custom)))
         .where(tg.keep_record(F.col("kind"), F.col("key")))
-        .groupBy("user_id", "kind", "key")
+        .groupBy(*by, "user_id", "kind", "key")
         .agg(F.count(F.lit(1)).alias("weight"))
     )
 
@@ -67,24 +68,28 @@ def profiles_of(
     cell_areas: DataFrame | None,
     custom: Sequence[Column] = (),
     custom_inputs: Sequence[str] = (),
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """``(user_id, tag, weight)`` from all taggers (area tags when ``cell_areas`` is given).
+    """``(by..., user_id, tag, weight)`` from all taggers (area tags when ``cell_areas`` is given).
+
+    Columns in ``by``, such as a day, keep their rows' profiles apart.
 
     The counted records feed four lookup branches. They are checkpointed once
     first: otherwise each branch's filter is pushed below the aggregate, the
     branches stop sharing their exchange, and the log is scanned once per branch.
     """
     workspace(log.sparkSession)
-    counted = counted_records(log, cell_areas is not None, custom, custom_inputs).checkpoint(eager=True)
-    tags = tg.resolve_records(counted, ["user_id"], app_names, stop_words, cell_areas)
-    return tags.groupBy("user_id", "tag").agg(F.sum("weight").cast("long").alias("weight"))
+    counted = counted_records(log, cell_areas is not None, custom, custom_inputs, by).checkpoint(eager=True)
+    tags = tg.resolve_records(counted, [*by, "user_id"], app_names, stop_words, cell_areas)
+    return tags.groupBy(*by, "user_id", "tag").agg(F.sum("weight").cast("long").alias("weight"))
 
 
-def serialize(profile: DataFrame, key: str = "user_id") -> DataFrame:
-    """One row per key: ``tag,weight`` pairs in ascending tag order, comma-joined, unescaped."""
-    pairs = profile.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("tag", "weight"))).alias("p"))
+def serialize(profile: DataFrame, *keys: str) -> DataFrame:
+    """One row per ``keys`` (``user_id`` if none): ``tag,weight`` pairs in ascending tag order, comma-joined, unescaped."""
+    keys = keys or ("user_id",)
+    pairs = profile.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("tag", "weight"))).alias("p"))
     return pairs.select(
-        key,
+        *keys,
         F.array_join(
             F.transform("p", lambda e: F.concat(e["tag"], F.lit(","), e["weight"].cast("string"))), ","
         ).alias("tags"),
@@ -221,7 +226,7 @@ def unified_profile_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unified_profile_serialized(spark: SparkSession, data_dir: str) -> DataFrame:
-    return serialize(unified_profiles(spark, data_dir), key="component")
+    return serialize(unified_profiles(spark, data_dir), "component")
 
 
 # --- The same results restated in DuckDB SQL (compared with the jobs by the tests)

@@ -7,6 +7,8 @@ table; ``read_versioned`` reads what they wrote.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
@@ -76,19 +78,19 @@ def _anti_join_null_safe(current: DataFrame, new_rows: DataFrame, keys: list[str
     return current.join(renamed, cond, "left_anti")
 
 
-def upsert_day_partition(
+def upsert_days(
     spark: SparkSession,
     updates: DataFrame,
     store: str,
-    day: str,
+    days: Sequence[str],
     key: str = "user_id",
     day_column: str = "day",
     value_columns: tuple[str, ...] = ("tags",),
     seed: DataFrame | None = None,
 ) -> DataFrame:
-    """Upsert one day's rows of a store partitioned by ``day_column``.
+    """Upsert rows of some ``days`` into a store partitioned by ``day_column``, all in one step.
 
-    Only the partition of ``day`` is rewritten: its stored rows for keys not in
+    Only the partitions of ``days`` are rewritten: their stored rows for keys not in
     ``updates`` survive, keys in ``updates`` are replaced (never added to), and
     every other day is untouched. A failed run leaves the previous store. A missing
     store is created from ``seed`` (or empty).
@@ -99,14 +101,27 @@ def upsert_day_partition(
         + [T.StructField(day_column, T.StringType())]
     )
     columns = [key, *value_columns, day_column]
-    new_rows = updates.select(key, *value_columns).withColumn(day_column, F.lit(day))
+    new_rows = updates.select(*columns)
     stored = read_versioned(spark, store, schema, partitioned=True)
     if stored is None:
         stored = seed.select(*columns) if seed is not None else spark.createDataFrame([], schema)
-    same_day = F.col(day_column) == F.lit(day)
-    merged = stored.where(same_day).join(new_rows.select(key), on=key, how="left_anti").unionByName(new_rows)
+    touched = F.coalesce(F.col(day_column).isin(*days), F.lit(False))
+    kept = stored.where(touched).join(new_rows.select(key, day_column), on=[key, day_column], how="left_anti")
+    merged = kept.select(*columns).unionByName(new_rows)
     if not has_versions(spark, store):
         # The first version takes over the other days too.
-        merged = merged.unionByName(stored.where(F.col(day_column).isNull() | ~same_day))
+        merged = merged.unionByName(stored.where(~touched))
     write_version(spark, merged, store, day_column)
     return read_versioned(spark, store, schema, partitioned=True).select(key, day_column, *value_columns)
+
+
+def upsert_day_partition(
+    spark: SparkSession,
+    updates: DataFrame,
+    store: str,
+    day: str,
+    day_column: str = "day",
+    seed: DataFrame | None = None,
+) -> DataFrame:
+    """``upsert_days`` for rows that all belong to ``day`` and don't say so."""
+    return upsert_days(spark, updates.withColumn(day_column, F.lit(day)), store, [day], day_column=day_column, seed=seed)
