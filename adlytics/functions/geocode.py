@@ -19,10 +19,12 @@ def parse_body(body: Column) -> Column:
     """The body as a Variant; NULL when it is not one valid JSON value.
 
     The parser ignores what follows a value, so the body is parsed as the only
-    element of an array, where nothing may follow.
+    element of an array, where nothing may follow. A stray ``]`` would end that
+    array early, but not an object, so the body must be right inside one too.
     """
     values = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))), "$", "array<variant>")
-    return F.when(F.size(values) == 1, values[0])
+    inside = F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}")))
+    return F.when((F.size(values) == 1) & inside.isNotNull(), values[0])
 
 
 def _get(v: Column, path: str, type_: str) -> Column:

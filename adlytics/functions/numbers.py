@@ -22,7 +22,7 @@ _INT_GRAMMAR = r"^[+-]?[0-9]+\z"
 
 # Java's decimal floating-point literal after String.trim(): optional sign, then
 # NaN, Infinity, or digits with an optional fraction and exponent and an
-# optional f/F/d/D suffix. Hexadecimal floating literals are not supported.
+# optional f/F/d/D suffix.
 _DOUBLE_GRAMMAR = (
     r"^[\x00-\x20]*[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)[\x00-\x20]*\z"
 )
@@ -47,10 +47,34 @@ def int_or_zero(c: Column) -> Column:
 _JAVA_TRIM_CHARS = "".join(chr(i) for i in range(0x21))
 
 
+# A hexadecimal one: sign, 0x, digits with an optional fraction, then a binary
+# exponent that can't be left out.
+_HEX_GRAMMAR = (
+    r"^[\x00-\x20]*([+-]?)0[xX](?=\.?[0-9a-fA-F])([0-9a-fA-F]*)\.?([0-9a-fA-F]*)[pP]([+-]?[0-9]+)[fFdD]?[\x00-\x20]*\z"
+)
+
+
+def _hex_value(c: Column) -> Column:
+    """The value of a hexadecimal literal: its digits as a whole number, times a power of two."""
+    sign, whole, fraction, exponent = (F.regexp_extract(c, _HEX_GRAMMAR, k) for k in range(1, 5))
+    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    # 16 digits are more than a double holds; of the rest it only counts whether something is there.
+    head, rest = F.substring(digits, 1, 16), F.substring(digits, 17, 1 << 20)
+    number = F.conv(F.when(head == "", "0").otherwise(head), 16, 10).cast("decimal(20,0)")
+    number = number + F.when(rest.rlike("[^0]") & (number % 2 == 0), 1).otherwise(0)
+    power = exponent.cast("double") + 4 * (F.length(rest) - F.length(fraction))
+    half = F.floor(F.greatest(F.least(power, F.lit(4000.0)), F.lit(-4000.0)) / 2).cast("double")
+    bounded = F.greatest(F.least(power, F.lit(4000.0)), F.lit(-4000.0))
+    # Two steps, as the power alone may be out of range where the product is not.
+    value = number.cast("double") * F.pow(F.lit(2.0), half) * F.pow(F.lit(2.0), bounded - half)
+    return F.when(number == 0, 0.0).otherwise(value) * F.when(sign == "-", -1.0).otherwise(1.0)
+
+
 def _double_value(c: Column) -> Column:
     # After the grammar guard, Spark's cast is Java's parser: it takes the
     # f/d suffix, NaN and signed Infinity as they are.
-    return F.when(c.rlike(_DOUBLE_GRAMMAR), F.trim(c, F.lit(_JAVA_TRIM_CHARS)).try_cast("double"))
+    decimal = F.trim(c, F.lit(_JAVA_TRIM_CHARS)).try_cast("double")
+    return F.when(c.rlike(_DOUBLE_GRAMMAR), decimal).when(c.rlike(_HEX_GRAMMAR), _hex_value(c))
 
 
 def double_ok(c: Column) -> Column:

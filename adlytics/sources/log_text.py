@@ -26,6 +26,17 @@ def kept_condition(column: str = "value") -> Column:
     return (F.size(F.split(v, ",", -1)) >= F.lit(LOG_FIELD_COUNT)) & (F.length(v) >= F.lit(LOG_FIELD_COUNT))
 
 
+def _fields(column: str) -> Column:
+    """A kept line's fields.
+
+    Splitting stops after as many fields as the line has characters. That
+    shows in one line alone, of 85 commas: its 85th field is the last comma.
+    """
+    v = F.col(column)
+    commas = F.array(*[F.lit("")] * (LOG_FIELD_COUNT - 1), F.lit(","))
+    return F.when(v == F.lit("," * LOG_FIELD_COUNT), commas).otherwise(F.split(v, ",", -1))
+
+
 def _typed(field: Column, type_: str) -> Column:
     if type_ == "int":
         return int_or_zero(field)
@@ -36,8 +47,7 @@ def _typed(field: Column, type_: str) -> Column:
 
 def typed_log(lines: DataFrame, column: str = "value") -> DataFrame:
     """The typed log from raw lines; short lines are dropped."""
-    fields = F.split(F.col(column), ",", -1)
-    kept = lines.where(kept_condition(column)).select(fields.alias("fields"))
+    kept = lines.where(kept_condition(column)).select(_fields(column).alias("fields"))
     return kept.select(
         *[_typed(F.col("fields")[i], t).alias(name) for i, (name, t) in enumerate(LOG_FIELDS)]
     )
@@ -58,8 +68,7 @@ def parse_failures(lines: DataFrame, column: str = "value") -> DataFrame:
     """
     from adlytics.layout import numeric_fields
 
-    fields = F.split(F.col(column), ",", -1)
-    kept = lines.where(kept_condition(column)).select(fields.alias("fields"))
+    kept = lines.where(kept_condition(column)).select(_fields(column).alias("fields"))
     counts = []
     for i, name, t in numeric_fields():
         f = F.col("fields")[i]

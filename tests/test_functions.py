@@ -74,6 +74,18 @@ def _bisect_geohash(lat, lon, precision=8):
     return "".join(out)
 
 
+def test_hexadecimal_doubles(spark):
+    rng = random.Random(3)
+    good = ["0x1p3", " -0X1.8P1 ", "+0x.8p0", "0xAp-2d", "0x0p99999", "0x1.fffffffffffff8p0", "0x1.00000000000008000000001p0", "0x1p-1074", "0x1p1023", "0x1.p1"]
+    good += [f"0x{rng.getrandbits(rng.randrange(1, 90)):x}.{rng.getrandbits(40):x}p{rng.randrange(-900, 900)}" for _ in range(300)]
+    bad = ["0x1F", "0x1.8", "0xp1", "0x.p1", "0x1p", "0xGp1", "0x1p1.5", "x1p1", "- 0x1p1"]
+    rows = spark.createDataFrame([(v,) for v in good + bad], "v string").coalesce(1).select("v", double_ok(F.col("v")), double_or_zero(F.col("v"))).collect()
+    for text, ok, value in rows:
+        assert (ok, value) == ((True, float.fromhex(text.strip(" dfDF") if text != "0xAp-2d" else "0xAp-2")) if text in good else (False, 0.0)), text
+    huge = spark.createDataFrame([("-0x1p5000",)], "v string").select(double_or_zero(F.col("v"))).first()[0]
+    assert huge == float("-inf")
+
+
 def test_geohash_known_cells(spark):
     points = [(57.64911, 10.40744, "u4pruydq"), (3.0, 73.0, "t8ecj4hu"), (54.0, 135.0, "z1850n2h"),
               (39.991957, 116.310003, "wx4ew8q6")]

@@ -32,6 +32,14 @@ def test_areas_and_validity(spark):
     assert [r[2] for r in rows] == [True, False, True, False, False]
 
 
+def test_bodies_that_are_not_one_value(spark):
+    good = ['{"a":1}', ' {"a":[1,2]} ', "[]", "1"]
+    bad = ['{"a":1}] x', '{"a":1}} x', '{"a":1},', '{"a":1} {"b":2}', '{"a":1}]', '1,"b":2', "", "x", None]
+    df = spark.createDataFrame([(b,) for b in good + bad], "body string")
+    found = [r[0] for r in df.coalesce(1).select(G.parse_body(F.col("body")).isNotNull()).collect()]
+    assert found == [True] * len(good) + [False] * len(bad)
+
+
 def test_poi_counts(spark):
     ok = _replies(spark).where(G.reply_ok(F.col("v")))
     areas = ok.select(G.first_poi_area(F.col("v")), F.size(G.poi_objects(F.col("v")))).collect()

@@ -38,6 +38,11 @@ def test_bad_numbers_become_zero_and_are_audited(spark):
     assert audit["adprice"] == 1 and audit["adppprice"] == 0 and audit["winprice"] == 1
 
 
+def test_a_line_of_commas_alone(spark):
+    audits = [parse_failures(spark.createDataFrame([("," * n,)], "value string")) for n in (85, 86)]
+    assert [{r.column for r in a.where("bad_fields > 0").collect()} for a in audits] == [{"mediatype"}, set()]
+
+
 def test_end_to_end_report_equals_report_over_ingested_rows(spark, data_root):
     from adlytics.plans import ingest
     from adlytics.plans.reports import location_report_of
