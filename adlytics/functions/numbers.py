@@ -74,12 +74,14 @@ def _double_value(c: Column) -> Column:
     # After the grammar guard, Spark's cast is Java's parser: it takes the
     # f/d suffix, NaN and signed Infinity as they are.
     decimal = F.trim(c, F.lit(_JAVA_TRIM_CHARS)).try_cast("double")
-    return F.when(c.rlike(_DOUBLE_GRAMMAR), decimal).when(c.rlike(_HEX_GRAMMAR), _hex_value(c))
+    # As a lambda, the long rule for rare literals stays out of the generated code.
+    rare = F.transform(F.array(c), _hex_value)[0]
+    return F.when(c.rlike(_DOUBLE_GRAMMAR), decimal).when(c.rlike(_HEX_GRAMMAR), rare)
 
 
 def double_ok(c: Column) -> Column:
     """True when Java's ``Double.parseDouble`` would accept the text."""
-    return _double_value(c).isNotNull()
+    return F.coalesce(c.rlike(_DOUBLE_GRAMMAR) | c.rlike(_HEX_GRAMMAR), F.lit(False))
 
 
 def double_or_zero(c: Column) -> Column:

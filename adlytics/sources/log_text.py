@@ -26,17 +26,6 @@ def kept_condition(column: str = "value") -> Column:
     return (F.size(F.split(v, ",", -1)) >= F.lit(LOG_FIELD_COUNT)) & (F.length(v) >= F.lit(LOG_FIELD_COUNT))
 
 
-def _fields(column: str) -> Column:
-    """A kept line's fields.
-
-    Splitting stops after as many fields as the line has characters. That
-    shows in one line alone, of 85 commas: its 85th field is the last comma.
-    """
-    v = F.col(column)
-    commas = F.array(*[F.lit("")] * (LOG_FIELD_COUNT - 1), F.lit(","))
-    return F.when(v == F.lit("," * LOG_FIELD_COUNT), commas).otherwise(F.split(v, ",", -1))
-
-
 def _typed(field: Column, type_: str) -> Column:
     if type_ == "int":
         return int_or_zero(field)
@@ -47,7 +36,7 @@ def _typed(field: Column, type_: str) -> Column:
 
 def typed_log(lines: DataFrame, column: str = "value") -> DataFrame:
     """The typed log from raw lines; short lines are dropped."""
-    kept = lines.where(kept_condition(column)).select(_fields(column).alias("fields"))
+    kept = lines.where(kept_condition(column)).select(F.split(F.col(column), ",", -1).alias("fields"))
     return kept.select(
         *[_typed(F.col("fields")[i], t).alias(name) for i, (name, t) in enumerate(LOG_FIELDS)]
     )
@@ -65,15 +54,21 @@ def parse_failures(lines: DataFrame, column: str = "value") -> DataFrame:
 
     One pass over the kept lines counts all 37 numeric columns at once; the
     result is unpivoted to one row per column, zero counts included.
+
+    Splitting stops after as many fields as a line has characters. That shows in
+    one line alone, of 85 commas: its last field is a comma.
     """
     from adlytics.layout import numeric_fields
 
-    kept = lines.where(kept_condition(column)).select(_fields(column).alias("fields"))
+    commas = F.col(column) == F.lit("," * LOG_FIELD_COUNT)
+    kept = lines.where(kept_condition(column)).select(F.split(F.col(column), ",", -1).alias("fields"), commas.alias("commas"))
     counts = []
     for i, name, t in numeric_fields():
         f = F.col("fields")[i]
         ok = int_ok(f) if t == "int" else double_ok(f)
         bad = (f != F.lit("")) & ~ok
+        if i == LOG_FIELD_COUNT - 1:
+            bad = bad | F.col("commas")
         counts.append(F.sum(F.when(bad, 1).otherwise(0)).cast("long").alias(name))
     totals = kept.agg(*counts)
     names = [name for _, name, _ in numeric_fields()]
