@@ -84,6 +84,8 @@ class _Block:
     linked: float
     in_article: bool
     named: int  # the innermost element around it that is named like furniture, or -1
+    density: float = 0.0  # the share of stop words
+    foreign: bool = False  # on a page whose language the stop words don't cover
 
 
 @dataclass
@@ -113,18 +115,40 @@ def _furniture_words(attributes: str) -> set[str]:
     return found
 
 
+def _weigh_words(blocks: list[_Block], rules: BlockRules) -> None:
+    """Find each block's share of stop words, and whether the list suits the page.
+
+    An article is found by its element in any language, so only pages without one are in question.
+    """
+    covered = other = 0
+    for block in blocks:
+        words = block.text.lower().split()
+        block.density = sum(w.strip(".,;:!?") in STOP_WORDS for w in words) / len(words)
+        if len(block.text) >= rules.short and block.linked <= rules.linked:
+            if block.density >= rules.stop_words_low:
+                covered += len(block.text)
+            else:
+                other += len(block.text)
+    foreign = other > covered and not any(block.in_article for block in blocks)
+    for block in blocks:
+        block.foreign = foreign
+
+
 def _first_pass(block: _Block, rules: BlockRules) -> bool | None:
     """Whether a block is main text; None where its own features don't tell."""
     if block.linked > rules.linked:
-        return False
+        # A sentence of an article may be one link; its surroundings decide.
+        sentence = block.in_article and block.density >= rules.stop_words_low and block.text[-1] in ".!?…"
+        return None if sentence else False
     if len(block.text) < rules.short:
         return None
-    words = block.text.lower().split()
-    density = sum(w.strip(".,;:!?") in STOP_WORDS for w in words) / len(words)
-    if density >= rules.stop_words_high and len(block.text) >= rules.long:
+    if block.density >= rules.stop_words_high and len(block.text) >= rules.long:
         return True
-    if density >= rules.stop_words_low:
+    if block.density >= rules.stop_words_low:
         return True if block.in_article else None
+    if block.foreign:
+        # In a language without listed stop words, length and links alone tell.
+        return True
     # Tables, lists and code have few stop words; within an article their surroundings decide.
     return None if block.in_article else False
 
@@ -251,6 +275,7 @@ def page_blocks(page: str, rules: BlockRules = BlockRules()) -> list[_Block]:
     if not skipped:
         parts.append(page[at:])
     close()
+    _weigh_words(blocks, rules)
     return _outside_furniture(blocks, named, rules)
 
 

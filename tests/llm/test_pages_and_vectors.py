@@ -23,6 +23,23 @@ def test_main_text():
     assert main_text(f"<div>{STORY}</div><div><a>One</a> <a>Two</a></div>") == story
 
 
+def test_main_text_in_languages_without_stop_words():
+    russian = "Вчера вечером жители города собрались на площади, чтобы услышать последние новости о реке и мостах. " * 2
+    chinese = "昨天晚上城里的居民聚集在广场上，想听听关于河流和桥梁的最新消息，市长说明天早上大家都会知道结果，请耐心等待并注意安全。" * 2
+    notice = "<div class=cookie-notice>We use cookies and that is the law of the land in which you are, as it was for all of us.</div>"
+    for text in (russian.strip(), chinese):
+        menu = "".join(f"<li><a href=/{i}>{text[:12]}</a></li>" for i in range(8))
+        page = f"<body><ul>{menu}</ul><div>{text}</div><div>{text}</div>{notice}<ul>{menu}</ul></body>"
+        assert main_text(page) == f"{text}\n\n{text}"
+
+
+def test_linked_sentences_of_an_article():
+    story = " ".join(STORY.split())
+    links = "<ul><li><a href=/1>More news</a></li><li><a href=/2>Old news of the town</a></li></ul>"
+    page = f"<article><p>{STORY}</p><p><a href=/x>This is what they said of it on that day.</a></p><p>{STORY}</p></article>{links}"
+    assert main_text(page) == f"{story}\n\nThis is what they said of it on that day.\n\n{story}"
+
+
 def test_main_text_in_wrappers_named_like_furniture():
     story = " ".join(STORY.split())
     furniture = f'<div class="cookie-notice">{STORY}</div>'
