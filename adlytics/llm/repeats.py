@@ -268,13 +268,17 @@ def repeated_by_suffix_arrays(
     yield from finish(open_)
 
 
-def repeated_spans(docs: DataFrame, id: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
+def repeated_spans(
+    docs: DataFrame, id: str = "doc_id", text: str = "text", length: int = LENGTH, most_runs: int | None = None
+) -> DataFrame:
     """``(id, runs)`` of the documents in which anything repeats.
 
     ``runs`` lists ``(start, repeated)``: strings of ``length`` bytes that also
     start elsewhere are at ``start`` plus each number in the ranges. Null and
     short texts repeat nothing. Ids must be whole numbers, and of repeated rows
-    each counts as a text; rows without an id are left out.
+    each counts as a text; rows without an id are left out. Anchors of over
+    ``most_runs`` different runs (``MOST_RUNS`` if not given) are compared by
+    hashes, the others by suffix arrays; the result is the same.
     """
     rows = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("content")).where("id IS NOT NULL")
     runs = _runs(rows, length)
@@ -290,7 +294,7 @@ def repeated_spans(docs: DataFrame, id: str = "doc_id", text: str = "text", leng
         "anchor", "content_hash", F.array(F.struct(F.lit(0).alias("first"), (F.col("one.strings") - 1).cast("int").alias("last"))).alias("repeated")
     )
     rivals = by_content.groupBy("anchor").agg(F.count("copies").alias("runs"), F.min("copies").alias("fewest"))
-    rivals = stored(rivals.where("runs > 1 AND fewest = 1").select("anchor", (F.col("runs") > MOST_RUNS).alias("many")), "contested-anchors")
+    rivals = stored(rivals.where("runs > 1 AND fewest = 1").select("anchor", (F.col("runs") > (most_runs or MOST_RUNS)).alias("many")), "contested-anchors")
     wanted = by_content.join(rivals, "anchor").select("anchor", "content_hash", "copies", "many", "one.*")
     per_text = wanted.groupBy("id").agg(F.collect_list(F.struct("anchor", "content_hash", "start", "strings", "many")).alias("cuts"))
 
@@ -351,13 +355,15 @@ def covered(runs: list[dict] | None, length: int = LENGTH) -> list[tuple[int, in
     return merged
 
 
-def without_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
+def without_repeats(
+    docs: DataFrame, id: str = "doc_id", text: str = "text", length: int = LENGTH, most_runs: int | None = None
+) -> DataFrame:
     """``docs``, all columns, their texts without repeated passages.
 
     A character goes only if all its bytes do. Documents of which nothing but
     white space remains go; those that were so from the start stay.
     """
-    found = repeated_spans(docs, id, text, length).toDF("id", "runs")
+    found = repeated_spans(docs, id, text, length, most_runs).toDF("id", "runs")
     at, names = docs.columns.index(text), docs.columns
     # Numbered names can't clash with those of the found spans.
     numbered = docs.toDF(*(f"column{n}" for n in range(len(names))))
