@@ -30,8 +30,11 @@ def one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def no_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that occur more than once out of the texts."""
-    return without_repeats(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    """Cut passages that occur more than once out of the texts.
+
+    Near copies are gone by now, so suffix arrays can take larger groups than usual.
+    """
+    return without_repeats(docs, most_runs=20_000).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def no_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
