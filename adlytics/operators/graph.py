@@ -12,18 +12,18 @@ its skewed join partitions.
 String ids are first mapped to dense longs that preserve code-point order
 (a global sort followed by ``monotonically_increasing_id``), so each round
 shuffles 16-byte edges and the smallest long of a component is also its
-smallest string. Every round is checkpointed to the shared checkpoint folder,
-which cuts the lineage and lets a lost executor be recovered from the last
-round. The loop stops only when the edges form a star forest, the fixed point
-at which no further round can change a label, and raises instead of returning
-partial labels when it reaches ``max_rounds``.
+smallest string. Every round is written to the shared checkpoint folder, which
+cuts the lineage and lets a lost executor be recovered from the last round. The
+loop stops only when the edges form a star forest, the fixed point at which no
+further round can change a label, and raises instead of returning partial labels
+when it reaches ``max_rounds``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from adlytics.session import workspace
+from adlytics.session import materialized, workspace
 
 
 class ComponentsDidNotConverge(RuntimeError):
@@ -36,9 +36,9 @@ def _large_star(edges: DataFrame) -> DataFrame:
         edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
     )
     low = both.groupBy("u").agg(F.min("v").alias("m"))
-    # Read back from the checkpoint, this side no longer is an aggregate on the
+    # Read back from its files, this side no longer is an aggregate on the
     # join key, so adaptive execution can split the partition of a hub.
-    low = low.select("u", F.least(F.col("u"), F.col("m")).alias("m")).checkpoint(eager=True)
+    low = materialized(low.select("u", F.least(F.col("u"), F.col("m")).alias("m")), "components")
     # Duplicates are left for small-star: its min folds them map-side and its
     # final distinct removes them, so no extra shuffle is spent here.
     return (
@@ -54,7 +54,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     Edges arrive oriented ``a > b``, so the smaller neighbours of ``a`` are
     exactly the ``b`` of its edges.
     """
-    low = edges.groupBy("a").agg(F.min("b").alias("m")).checkpoint(eager=True)
+    low = materialized(edges.groupBy("a").agg(F.min("b").alias("m")), "components")
     joined = edges.join(low, "a")
     to_min = joined.where(F.col("b") != F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b"))
     self_to_min = low.select("a", F.col("m").alias("b"))
@@ -99,18 +99,14 @@ def connected_components_long(
     component. Vertices without edges do not appear.
     """
     workspace(spark)
-    current = (
-        edges.where(F.col("a") != F.col("b"))
-        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        .distinct()
-        .checkpoint(eager=True)
-    )
+    oriented = edges.where(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    current = materialized(oriented.distinct(), "components")
     for _ in range(max_rounds):
         if _is_star_forest(current):
             return current.select(F.col("a").alias("vid"), F.col("b").alias("root")).unionByName(
                 current.select(F.col("b").alias("vid"), F.col("b").alias("root"))
             ).distinct()
-        current = _small_star(_large_star(current)).checkpoint(eager=True)
+        current = materialized(_small_star(_large_star(current)), "components")
     raise ComponentsDidNotConverge(f"connected components did not converge in {max_rounds} rounds")
 
 

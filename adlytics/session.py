@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (partition coalescing and
 # skew splitting for hot keys), streaming state in RocksDB (off the JVM heap,
@@ -82,3 +82,15 @@ def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the workspace for one run of a job."""
     base = workspace(spark).rstrip("/")
     return f"{base}/{name}/{uuid.uuid4().hex}"
+
+
+def materialized(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder of the workspace and read back.
+
+    Loops need this in place of ``checkpoint()``, which cuts the lineage but keeps
+    what the optimizer inferred about the rows. That grows from round to round
+    until planning a round takes minutes.
+    """
+    folder = run_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
