@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from adlytics.operators.graph import connected_components
@@ -33,9 +35,9 @@ def device_id_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_ids(read_log(spark, data_dir), extra=["sessionid"]).select("sessionid", "ids")
 
 
-def id_links(log: DataFrame) -> DataFrame:
-    """One link per row and id: from the row's primary id to each of its ids."""
-    return with_ids(log).select(F.col("user_id").alias("src"), F.explode("ids").alias("dst"))
+def id_links(log: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One link per row and id: from the row's primary id to each of its ids, with the columns ``keep``."""
+    return with_ids(log, extra=list(keep)).select(*keep, F.col("user_id").alias("src"), F.explode("ids").alias("dst"))
 
 
 def identity_edges_of(log: DataFrame) -> DataFrame:
