@@ -93,6 +93,27 @@ def _runs(rows: DataFrame, length: int) -> DataFrame:
     return rows.mapInArrow(run, "id long, start long, strings long, anchor long, content_hash long")
 
 
+# The least numbers of one byte, two bytes and so on.
+_BYTE_STARTS = np.uint64(1) << np.arange(0, 64, 8, dtype=np.uint64)
+
+
+def _cut(numbers: np.ndarray, left: np.ndarray, most: int, width: int) -> None:
+    """Clear what lies beyond a string's end in numbers of ``most`` signs, ``width`` bits each."""
+    short = np.flatnonzero(left < most)
+    bits = (width * (most - left[short])).astype(np.uint64)
+    numbers[short] = numbers[short] >> bits << bits
+
+
+def _sorted_places(keys: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order of ``n`` keys that leave room for a place, and which differ from the one before; the end does."""
+    bits = np.uint64(n.bit_length())
+    packed = keys << bits | np.arange(n, dtype=np.uint64)
+    packed.sort()
+    differs = np.ones(n + 1, bool)
+    differs[1:-1] = np.diff(packed >> bits) != 0
+    return (packed & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64), differs
+
+
 @dataclass
 class Shard:
     """Byte strings laid end to end, and the order of all their suffixes.
@@ -111,37 +132,41 @@ class Shard:
         text = np.frombuffer(b"".join(pieces), np.uint8)
         offsets = np.cumsum([0, *map(len, pieces)])
         n = len(text)
-        padded = np.concatenate([text, np.zeros(8, np.uint8)]).astype(np.uint64)
-        words = np.zeros(n, np.uint64)
-        for k in range(8):
-            words = (words << np.uint64(8)) | padded[k : k + n]
+        words = np.ndarray(n, ">u8", b"".join([*pieces, bytes(8)]), strides=(1,)).astype(np.uint64)
         owner = np.repeat(np.arange(len(pieces)), np.diff(offsets))
         left = offsets[owner + 1] - np.arange(n)
-        # Suffixes of under eight bytes end within their first word and differ by their string.
-        short = left < 8
-        words[short] = words[short] >> (8 * (8 - left[short])).astype(np.uint64) << (8 * (8 - left[short])).astype(np.uint64)
-        ends = np.where(short, owner + 1, 0)
-        order = np.lexsort((left * short, ends, words))
-        new = np.ones(n, bool)
-        if n:
-            a, b = order[1:], order[:-1]
-            new[1:] = (words[a] != words[b]) | (ends[a] != ends[b]) | short[a] & (left[a] != left[b])
+        _cut(words, left, 8, 8)
+
+        # Sorting plain numbers is many times as fast as finding the order of some. So what is sorted
+        # is packed into one number with its place: here the first bytes, 0 standing for a string's end.
+        codes = np.cumsum(np.bincount(text, minlength=256) > 0).astype(np.uint64)
+        width, index = int(codes[-1]).bit_length(), n.bit_length()
+        known = (64 - index) // width
+        coded = np.concatenate([codes[text], np.zeros(known, np.uint64)])
+        first = np.zeros(n, np.uint64)
+        for k in range(known):
+            first = first << np.uint64(width) | coded[k : k + n]
+        _cut(first, left, known, width)
+        order, new = _sorted_places(first, n)
         rank = np.empty(n, np.int64)
-        rank[order] = np.maximum.accumulate(np.where(new, np.arange(n), 0))
-        known = 8
-        while not new.all():
-            # Only groups of more than one suffix are sorted further, by what follows the part known.
-            alone = new & np.append(new[1:], True)
-            places = np.flatnonzero(~alone)
+        places = np.arange(n)
+        rank[order] = np.maximum.accumulate(np.where(new[:-1], places, 0))
+        # Only groups of more than one suffix are sorted further, by what follows the part known.
+        while len(places := places[~(new[places] & new[places + 1])]):
             members = order[places]
-            goes_on = left[members] > known
-            following = np.where(goes_on, rank[np.minimum(members + known, n - 1)], owner[members] - len(pieces))
-            members_rank = rank[members]
-            by = np.lexsort((following, members_rank))
-            members, following, members_rank = members[by], following[by], members_rank[by]
+            following = np.where(left[members] > known, rank[np.minimum(members + known, n - 1)] + len(pieces), owner[members])
+            group = np.cumsum(new[places])
+            bits = (n + len(pieces)).bit_length()
+            if int(group[-1]).bit_length() + bits + len(places).bit_length() <= 64:
+                by, differs = _sorted_places((group << bits | following).astype(np.uint64), len(places))
+            else:
+                by = np.lexsort((following, group))
+                differs = np.ones(len(places) + 1, bool)
+                differs[1:-1] = (np.diff(following[by]) != 0) | (np.diff(group) != 0)
+            members = members[by]
             order[places] = members
-            new[places[1:]] |= (following[1:] != following[:-1]) | (members_rank[1:] != members_rank[:-1])
-            rank[order] = np.maximum.accumulate(np.where(new, np.arange(n), 0))
+            new[places] = differs[:-1]
+            rank[members] = np.maximum.accumulate(np.where(differs[:-1], places, 0))
             known *= 2
         return cls(text, offsets, order, rank, words)
 
@@ -165,10 +190,10 @@ class Shard:
             held = np.minimum(held, room)
             growing = np.flatnonzero(held < room)
             while len(growing):
-                same = self.text[at[growing] + held[growing]] == self.text[before[growing] + held[growing]]
-                growing = growing[same]
-                held[growing] += 1
-                growing = growing[held[growing] < room[growing]]
+                unlike = self.words[at[growing] + held[growing]] ^ self.words[before[growing] + held[growing]]
+                held[growing] += 8 - np.searchsorted(_BYTE_STARTS, unlike, side="right")
+                growing = growing[(unlike == 0) & (held[growing] < room[growing])]
+            held = np.minimum(held, room)
             shared[at] = held
             step += 1
             more = ends[active] - begins[active] - step >= most
@@ -191,8 +216,9 @@ class Shard:
             sign = np.zeros(len(mine), np.int8)
             open_ = np.arange(len(mine))
             for k in [*range(0, length - 8, 8), length - 8]:
-                fits = mine[open_] + k + 8 <= end_of[mine[open_]]
-                a = self.words[np.minimum(mine[open_] + k, len(self.words) - 1)]
+                ahead = end_of[mine[open_]] - mine[open_] - k
+                fits = ahead >= 8
+                a = np.where(ahead > 0, self.words[np.minimum(mine[open_] + k, len(self.words) - 1)], np.uint64(0))
                 b = other.words[theirs[open_] + k]
                 # A suffix that ends early sorts before what goes on; its last word is cut at its end.
                 sign[open_] = np.where(a < b, -1, np.where(a > b, 1, np.where(fits, 0, -1)))

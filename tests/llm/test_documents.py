@@ -107,6 +107,35 @@ def test_strings_are_found_across_shards():
         assert len(covered) == expected[i][0]
 
 
+@pytest.mark.parametrize("letters", [b"ab", b"\0a", bytes(range(256))])
+def test_suffix_arrays_of_strings_that_end_within_others(letters):
+    rng = random.Random(5)
+    for _ in range(40):
+        base = bytes(rng.choices(letters, k=60))
+        cuts = [(rng.randrange(30), rng.randrange(16, 31)) for _ in range(8)]
+        pieces = [base[at : at + size] + bytes(rng.choices(letters, k=rng.randrange(9))) for at, size in cuts]
+        suffixes = [(piece[k:], i) for i, piece in enumerate(pieces) for k in range(len(piece))]
+        order = repeats.Shard.build(pieces).order.tolist()
+        assert order == sorted(range(len(suffixes)), key=suffixes.__getitem__)
+
+        counts = Counter(p[k : k + 16] for p in pieces for k in range(len(p) - 15))
+        expected = {i: [k for k in range(len(p) - 15) if counts[p[k : k + 16]] > 1] for i, p in enumerate(pieces)}
+        columns = [pa.array([7] * 8), pa.array(range(8)), pa.array(pieces, pa.binary())]
+        batch = pa.RecordBatch.from_arrays(columns, names=["anchor", "content_hash", "bytes"])
+        for shard_bytes in (1, 100, 1 << 20):
+            rows = [r for b in repeats.repeated_by_suffix_arrays(iter([batch]), 16, shard_bytes) for r in b.to_pylist()]
+            found = {r["content_hash"]: [k for s in r["repeated"] for k in range(s["first"], s["last"] + 1)] for r in rows}
+            assert found == expected
+
+
+def test_suffix_array_of_more_places_than_packed_numbers_hold():
+    data = np.random.default_rng(6).integers(0, 256, (75_000, 20), np.uint8)
+    pieces = [row.tobytes() for row in data]
+    first, second = repeats.Shard.build([*pieces, *pieces]).rank.reshape(2, *data.shape)
+    # Suffixes of nine bytes and more occur in a string and its copy alone, so they are neighbours.
+    assert (second[:, :12] == first[:, :12] + 1).all()
+
+
 def test_packing_is_tight_and_gapless():
     rng = np.random.default_rng(4)
     for lengths in ([], [5], [64] * 3, rng.integers(1, 65, 500), rng.integers(30, 40, 77)):
